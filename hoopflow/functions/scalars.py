@@ -24,7 +24,7 @@ def archive_name(url: Column) -> Column:
     """Local file name of a downloaded archive: the link's last path segment
     without its final three characters, followed by ``.7z``."""
     last = F.substring_index(url, "/", -1)
-    return F.concat(F.expr("substring")(last, F.lit(1), F.length(last) - 3), F.lit(".7z"))
+    return F.concat(F.left(last, F.length(last) - 3), F.lit(".7z"))
 
 
 def whole_number(text: Column, kind: str = "bigint") -> Column:

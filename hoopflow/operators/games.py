@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopflow.functions.scalars import game_date
+from hoopflow.functions.scalars import float32, game_date, whole_number
+from hoopflow.operators.dimensions import PLAYER_VALUES, SIDES, raw_roster
 from hoopflow.schemas import CORRUPT, ENTITIES, GAME
 
 # Validation rules, in the order a file is checked against them.
@@ -187,3 +188,122 @@ def quarantined(parsed: DataFrame) -> DataFrame:
         .alias("game_id"),
         "body",
     )
+
+
+def game_headers(files: DataFrame) -> DataFrame:
+    """Files whose body is one JSON object with a text ``gameid``, a text
+    ``gamedate`` and an ``events`` list: path, game_id, game_date_text and
+    plays (the list's length, zero allowed).  The body is parsed as a
+    variant, so a file whose plays have an unexpected shape still reports
+    its header."""
+    v = F.try_parse_json("body")
+    header = files.select("path", v.alias("_v")).select(
+        "path",
+        F.try_variant_get("_v", "$", "map<string,variant>").isNotNull().alias("_object"),
+        F.when(
+            F.schema_of_variant(F.try_variant_get("_v", "$.gameid", "variant")) == "STRING",
+            F.try_variant_get("_v", "$.gameid", "string"),
+        ).alias("game_id"),
+        F.when(
+            F.schema_of_variant(F.try_variant_get("_v", "$.gamedate", "variant")) == "STRING",
+            F.try_variant_get("_v", "$.gamedate", "string"),
+        ).alias("game_date_text"),
+        F.size(F.try_variant_get("_v", "$.events", "array<variant>")).alias("_plays"),
+    )
+    return header.filter(
+        F.col("_object")
+        & F.col("game_id").isNotNull()
+        & F.col("game_date_text").isNotNull()
+        & (F.col("_plays") >= 0)
+    ).select("path", "game_id", "game_date_text", F.col("_plays").cast("int").alias("plays"))
+
+
+def _loss_counts(df: DataFrame, table_name: str, cells: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Unpivot ``{column: (raw, typed)}`` and count, per column, the raw
+    values present and those the typed column lost."""
+    arr = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("column_name"),
+                raw.isNotNull().cast("long").alias("present"),
+                (raw.isNotNull() & typed.isNull()).cast("long").alias("lost"),
+            )
+            for name, (raw, typed) in cells.items()
+        ]
+    )
+    counted = df.select(F.inline(arr)).groupBy("column_name").agg(
+        F.sum("present").alias("raw_values"), F.sum("lost").alias("lost")
+    )
+    order = F.array(*[F.lit(n) for n in cells])
+    # Columns that never occur (no rows at all) still get a zero row.
+    names = df.sparkSession.range(1).select(F.posexplode(order).alias("_pos", "column_name"))
+    return names.join(counted, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        F.coalesce("raw_values", F.lit(0)).cast("long").alias("raw_values"),
+        F.coalesce("lost", F.lit(0)).cast("long").alias("lost"),
+    )
+
+
+def cast_losses(valid: DataFrame) -> DataFrame:
+    """Per stored table and column: how many output rows carry a raw value
+    (present and not JSON null) and how many of those the column's type
+    cannot hold.  Raw values are taken by position, as the loaders take
+    them; each table's rows are counted in one pass with a partial
+    aggregate, so only one row per column leaves each task."""
+    ents = (
+        valid.select("game_id", "game_date_text", F.explode("plays").alias("p"))
+        .select("game_id", "game_date_text", F.col("p.event_id").alias("event_id"), F.explode("p.moments").alias("m"))
+        .select("game_id", "game_date_text", "event_id", "m.period", "m.game_clock", "m.shot_clock", F.explode("m.entities").alias("e"))
+    )
+    item = [F.get("e", i) for i in range(5)]
+    location = _loss_counts(
+        ents,
+        "location_data",
+        {
+            "team_id": (item[0], whole_number(item[0])),
+            "player_id": (item[1], whole_number(item[1])),
+            "location_x": (item[2], float32(item[2])),
+            "location_y": (item[3], float32(item[3])),
+            "location_z": (item[4], float32(item[4])),
+            "game_clock": (F.col("game_clock"), float32(F.col("game_clock"))),
+            "shot_clock": (F.col("shot_clock"), float32(F.col("shot_clock"))),
+            "period": (F.col("period"), whole_number(F.col("period"), "int")),
+            "game_id": (F.col("game_id"), F.col("game_id")),
+            "event_id": (F.col("event_id"), F.col("event_id")),
+            "game_date": (F.col("game_date_text"), game_date(F.col("game_date_text"))),
+        },
+    )
+    rosters = [raw_roster(valid, side, ("game_date_text",)) for side in SIDES]
+    roster = rosters[0].unionByName(rosters[1])
+    raw = {n: F.col(f"raw_{n}") for n in PLAYER_VALUES}
+    players = _loss_counts(
+        roster,
+        "players_data",
+        {
+            "last_name": (raw["last_name"], raw["last_name"]),
+            "first_name": (raw["first_name"], raw["first_name"]),
+            "player_id": (raw["player_id"], whole_number(raw["player_id"])),
+            "jersey_number": (raw["jersey_number"], raw["jersey_number"]),
+            "position": (raw["position"], raw["position"]),
+            "game_id": (F.col("game_id"), F.col("game_id")),
+            "team_id": (F.col("raw_team_id"), whole_number(F.col("raw_team_id")).cast("string")),
+            "game_date": (F.col("game_date_text"), F.col("game_date")),
+        },
+    )
+    home, visitor = F.get(F.col("plays"), 0)["home"], F.get(F.col("plays"), 0)["visitor"]
+    teams = _loss_counts(
+        valid,
+        "team_data",
+        {
+            "home_team_name": (home["name"], home["name"]),
+            "home_team_abbreviation": (home["abbreviation"], home["abbreviation"]),
+            "home_team_id": (home["teamid"], whole_number(home["teamid"])),
+            "visitant_team_name": (visitor["name"], visitor["name"]),
+            "visitant_team_abbreviation": (visitor["abbreviation"], visitor["abbreviation"]),
+            "visitant_team_id": (visitor["teamid"], whole_number(visitor["teamid"])),
+            "game_id": (F.col("game_id"), F.col("game_id")),
+            "game_date": (F.col("game_date_text"), F.col("game_date")),
+        },
+    )
+    return location.unionByName(players).unionByName(teams)

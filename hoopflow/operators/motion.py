@@ -445,3 +445,124 @@ def player_game_log(players: DataFrame, location: DataFrame) -> DataFrame:
         F.coalesce(F.col("_dist"), F.lit(0.0)).alias("distance_ft"),
         (F.coalesce(F.col("_frames"), F.lit(0)) > 0).alias("tracked"),
     )
+
+
+# PageRank damping factor of the passing networks.
+DAMPING = 0.85
+
+
+def _team_pagerank(edges):
+    """PageRank of one team's passing graph, solved exactly as a linear
+    system (a team's graph has a few dozen nodes at most)."""
+    import numpy as np
+    import pandas as pd
+
+    team = edges["team_id"].iloc[0]
+    nodes = np.union1d(edges["passer"].to_numpy(), edges["receiver"].to_numpy())
+    n = len(nodes)
+    pos = {p: i for i, p in enumerate(nodes)}
+    w = np.zeros((n, n))
+    for a, b, c in zip(edges["passer"], edges["receiver"], edges["passes"]):
+        w[pos[a], pos[b]] += c
+    out = w.sum(axis=1)
+    # Transition matrix: out-edges by weight, nodes without passes made
+    # spread evenly over all nodes.
+    t = np.where(out[:, None] > 0, w / np.where(out > 0, out, 1.0)[:, None], 1.0 / n)
+    # r = (1 - d) / n + d * t^T r, with sum(r) = 1.
+    a = np.eye(n) - DAMPING * t.T
+    r = np.linalg.solve(a, np.full(n, (1.0 - DAMPING) / n))
+    r = r / r.sum()
+    return pd.DataFrame(
+        {
+            "team_id": np.full(n, team, dtype="int64"),
+            "player_id": nodes.astype("int64"),
+            "passes_made": out.astype("int64"),
+            "passes_received": w.sum(axis=0).astype("int64"),
+            "rank": r,
+        }
+    )
+
+
+def pass_network_rank(location: DataFrame) -> DataFrame:
+    """PageRank of each team's players in the team's passing network over
+    all games.  Passes are counted per (team, passer, receiver) with
+    Spark aggregates; only that edge list, a few hundred rows per team,
+    reaches Python, one team per group."""
+    edges = passes(location)
+    return edges.groupBy("team_id").applyInPandas(
+        _team_pagerank,
+        "team_id long, player_id long, passes_made long, passes_received long, rank double",
+    )
+
+
+def player_court_points(location: DataFrame) -> DataFrame:
+    """Per player (ball excluded), over all frames: mean x-y distance to the
+    nearer hoop centre (``hoop_distance``) and mean ``|y - 25|``
+    (``lateral``)."""
+    to_hoop = F.least(
+        _distance(F.col("x"), F.col("y"), F.lit(HOOPS_X[0]), F.lit(HOOP_Y)),
+        _distance(F.col("x"), F.col("y"), F.lit(HOOPS_X[1]), F.lit(HOOP_Y)),
+    )
+    return (
+        frames(location)
+        .filter(F.col("player_id") != BALL)
+        .groupBy("player_id")
+        .agg(
+            F.avg(to_hoop).alias("hoop_distance"),
+            F.avg(F.abs(F.col("y") - F.lit(HOOP_Y))).alias("lateral"),
+        )
+    )
+
+
+def _nearest(centres: list[tuple[float, float]]) -> Column:
+    """Index of the centre nearest to (hoop_distance, lateral); ties go to
+    the lower index."""
+    d = [
+        (F.col("hoop_distance") - F.lit(cx)) ** 2 + (F.col("lateral") - F.lit(cy)) ** 2
+        for cx, cy in centres
+    ]
+    best = F.lit(0)
+    best_d = d[0]
+    for i in range(1, len(d)):
+        best = F.when(d[i] < best_d, F.lit(i)).otherwise(best)
+        best_d = F.least(best_d, d[i])
+    return best
+
+
+def player_role_clusters(location: DataFrame, k: int = 3, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+    """Three court roles by where players stand: k-means over each player's
+    (hoop_distance, lateral) point.
+
+    Spark ML's distributed k-means finds the start; Lloyd rounds then run
+    as DataFrame aggregates until no assignment changes, so every player
+    ends in the cluster whose centroid (the mean of its members) is
+    nearest.  Only the ``k`` centroids reach the driver.  The per-player
+    points are written once under the checkpoint folder, so every round
+    re-reads them instead of re-aggregating the fact.  Clusters are numbered
+    by ascending centroid hoop_distance.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    from hoopflow.session import stage
+
+    points = stage(player_court_points(location), "court-points")
+    vec = VectorAssembler(inputCols=["hoop_distance", "lateral"], outputCol="features").transform(points)
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
+    centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    assigned = points.withColumn("cluster", _nearest(centres))
+    for _ in range(max_rounds):
+        stats = assigned.groupBy("cluster").agg(
+            F.avg("hoop_distance").alias("cx"), F.avg("lateral").alias("cy")
+        ).collect()
+        means = {r["cluster"]: (r["cx"], r["cy"]) for r in stats}
+        new = [means.get(i, centres[i]) for i in range(len(centres))]
+        if new == centres and len(means) == len(centres):
+            break
+        centres = new
+        assigned = points.withColumn("cluster", _nearest(centres))
+    order = sorted(range(len(centres)), key=lambda i: centres[i])
+    relabel = F.create_map(*[x for new_i, old in enumerate(order) for x in (F.lit(old), F.lit(new_i))])
+    return assigned.select(
+        "player_id", "hoop_distance", "lateral", relabel[F.col("cluster")].cast("int").alias("cluster")
+    )

@@ -190,7 +190,7 @@ def head_to_head_matchups(teams: DataFrame) -> DataFrame:
         .groupBy("team_a", "team_b")
         .agg(
             F.count_distinct("game_id").alias("games"),
-            F.count_distinct(F.when("_a_home", F.col("game_id"))).alias("team_a_home"),
+            F.count_distinct(F.when(F.col("_a_home"), F.col("game_id"))).alias("team_a_home"),
         )
     )
 
