@@ -391,9 +391,9 @@ def team_spacing(location: DataFrame) -> DataFrame:
 
 def nearest_defender_distance(location: DataFrame) -> DataFrame:
     """Per player and game, the mean over frames of the x-y distance to the
-    nearest opponent in the same frame; frames without an opponent are
-    skipped."""
-    fe = frame_entities(frames(location).filter(F.col("team_id") != BALL))
+    nearest opponent in the same frame (an entity of another team, the
+    ball's team -1 excepted); frames without an opponent are skipped."""
+    fe = frame_entities(frames(location))
 
     def per_player(ents: Column) -> Column:
         players = F.filter(ents, lambda e: e["player_id"] != BALL)
@@ -404,7 +404,7 @@ def nearest_defender_distance(location: DataFrame) -> DataFrame:
                 p["player_id"].alias("player_id"),
                 F.array_min(
                     F.transform(
-                        F.filter(ents, lambda q: q["team_id"] != p["team_id"]),
+                        F.filter(ents, lambda q: (q["team_id"] != p["team_id"]) & (q["team_id"] != BALL)),
                         lambda q: _distance(p["x"], p["y"], q["x"], q["y"]),
                     )
                 ).alias("d"),
