@@ -20,6 +20,7 @@ from hoopflow.functions.scalars import archive_name, sha256_hex
 from hoopflow.operators import dimensions, games, sinks, stored, tracking
 from hoopflow.schemas import TEAMS
 from hoopflow.session import run_folder, stage, table
+from hoopflow.sources.folder import landing_folder
 from hoopflow.sources.landing import current_game_files
 from hoopflow.sources.stored import read_stored
 
@@ -193,3 +194,48 @@ def upsert_team_data(spark: SparkSession, root: str) -> DataFrame:
     )
     return result
 
+
+
+def _move_files(archive: str):
+    """A ``mapInPandas`` function moving each ``uri`` to ``archive/<path>``
+    with the file system the URI names (local, HDFS, S3, ...)."""
+
+    def move(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            done = []
+            for uri, rel in zip(batch["uri"], batch["path"]):
+                source = uri
+                if uri.startswith("file:/") and not uri.startswith("file:///"):
+                    source = "file:///" + uri[len("file:/"):]
+                filesystem, src = pafs.FileSystem.from_uri(source)
+                target = archive.rstrip("/") + "/" + rel
+                _, dst = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+                filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+                filesystem.move(src, dst)
+                done.append(rel)
+            yield pd.DataFrame({"path": done, "moved": [True] * len(done)})
+
+    return move
+
+
+def load_and_retire(spark: SparkSession, landing: str, archive: str) -> DataFrame:
+    """Load the game files lying under ``landing`` (as :func:`load_games`
+    does, into fresh datasets under the checkpoint folder) and, only after
+    that load has committed, move every valid game file to ``archive`` at
+    the same relative path.  Invalid files and other members stay.  A
+    failure before the commit moves nothing.  Returns the moved paths."""
+    files = landing_folder(spark, landing)
+    current = current_game_files(files)
+    parsed = staged_parse(current, "retire-parse")
+    out = run_folder(spark, "retire-load")
+    games.quarantined(parsed).write.parquet(os.path.join(out, "quarantine"))
+    write_loads(load_outputs(parsed), os.path.join(out, "tables"), None, os.path.join(out, "width_report"))
+    # The load has committed: its files are written.  Now take the inputs away.
+    moved_path = os.path.join(out, "moved")
+    parsed.filter(F.col("reason").isNull()).select("uri", "path").mapInPandas(
+        _move_files(archive), "path string, moved boolean"
+    ).write.parquet(moved_path)
+    return spark.read.parquet(moved_path)
