@@ -130,3 +130,175 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
     files and how many of them the column's type cannot hold."""
     return games.cast_losses(current_valid_games(spark, root))
 
+
+
+# Reference SQL (DuckDB dialect, the tables registered as views under their
+# names, session time zone UTC) stating what the jobs above return; the
+# tests compare them.
+
+# Current delivery of each game-file path, its JSON, and whether it is a
+# valid game document.
+_VALID_FILES_SQL = """
+cur AS (
+  SELECT path, archive, member, modified, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified DESC) AS rn
+    FROM game_files WHERE contains(member, '.json')) WHERE rn = 1
+),
+doc AS (SELECT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j FROM cur),
+checked AS (
+  SELECT *,
+    j IS NOT NULL AND json_type(j) = 'OBJECT'
+    AND coalesce(json_type(j, '$.gameid') <> 'NULL', false)
+    AND json_exists(j, '$.gamedate')
+    AND coalesce(json_type(j, '$.events') = 'ARRAY' AND json_array_length(j, '$.events') > 0, false)
+    AND coalesce(list_bool_and(list_transform(json_extract(j, '$.events[*]'), lambda p:
+          json_type(p) = 'OBJECT'
+          AND coalesce(json_type(p, '$.home') = 'OBJECT', false)
+          AND coalesce(json_type(p, '$.visitor') = 'OBJECT', false)
+          AND coalesce(json_type(p, '$.moments') = 'ARRAY', false)
+          AND coalesce(list_bool_and(list_transform(json_extract(p, '$.moments[*]'), lambda m:
+                json_type(m) = 'ARRAY' AND json_array_length(m) >= 6
+                AND coalesce(json_type(m, '$[5]') = 'ARRAY', false)
+                AND coalesce(list_bool_and(list_transform(json_extract(m, '$[5][*]'), lambda e:
+                      json_type(e) = 'ARRAY' AND json_array_length(e) = 5)), true))), true))), true)
+      AS valid
+  FROM doc
+),
+games AS (
+  SELECT path, archive, member, modified, body, j,
+         json_extract_string(j, '$.gameid') AS game_id,
+         json_extract_string(j, '$.gamedate') AS date_text,
+         TRY_CAST(nullif(regexp_extract(json_extract_string(j, '$.gamedate'),
+                  '^\\s*(\\d{4}-\\d{1,2}-\\d{1,2})\\s*$', 1), '') AS DATE) AS game_date
+  FROM checked WHERE valid
+)"""
+
+_PLAYS_SQL = _VALID_FILES_SQL + """,
+plays AS (
+  SELECT g.game_id, g.game_date, g.path, u.i - 1 AS play_index, u.p
+  FROM games g, unnest(json_extract(g.j, '$.events[*]')) WITH ORDINALITY AS u(p, i)
+),
+moments AS (
+  SELECT game_id, game_date, json_extract_string(p, '$.eventId') AS event_id, m
+  FROM plays, unnest(json_extract(p, '$.moments[*]')) AS u(m)
+)"""
+
+TRACKING_POINTS_SQL = "WITH " + _PLAYS_SQL + """
+SELECT TRY_CAST(json_extract_string(e, '$[0]') AS BIGINT) AS team_id,
+       TRY_CAST(json_extract_string(e, '$[1]') AS BIGINT) AS player_id,
+       TRY_CAST(json_extract_string(e, '$[2]') AS FLOAT) AS location_x,
+       TRY_CAST(json_extract_string(e, '$[3]') AS FLOAT) AS location_y,
+       TRY_CAST(json_extract_string(e, '$[4]') AS FLOAT) AS location_z,
+       TRY_CAST(json_extract_string(m, '$[2]') AS FLOAT) AS game_clock,
+       TRY_CAST(json_extract_string(m, '$[3]') AS FLOAT) AS shot_clock,
+       TRY_CAST(json_extract_string(m, '$[0]') AS INTEGER) AS period,
+       game_id, event_id, game_date
+FROM moments, unnest(json_extract(m, '$[5][*]')) AS u(e)
+"""
+
+EXPLODE_PLAYS_SQL = "WITH " + _PLAYS_SQL + """
+SELECT game_id, json_extract_string(p, '$.eventId') AS event_id, game_date,
+       CAST(play_index AS INTEGER) AS play_index,
+       CAST(coalesce(json_array_length(p, '$.moments'), 0) AS INTEGER) AS moments
+FROM plays
+"""
+
+EXPLODE_MOMENTS_SQL = "WITH " + _PLAYS_SQL + """
+SELECT game_id, event_id,
+       TRY_CAST(json_extract_string(m, '$[0]') AS INTEGER) AS period,
+       TRY_CAST(json_extract_string(m, '$[1]') AS BIGINT) AS wall_ms,
+       TRY_CAST(json_extract_string(m, '$[2]') AS FLOAT) AS game_clock,
+       TRY_CAST(json_extract_string(m, '$[3]') AS FLOAT) AS shot_clock,
+       CAST(json_array_length(m, '$[5]') AS INTEGER) AS entities
+FROM moments
+"""
+
+CAST_GAME_DATE_SQL = "WITH " + _VALID_FILES_SQL + """
+SELECT path, date_text AS game_date_text, game_date FROM games
+"""
+
+GAME_TEAMS_SQL = "WITH " + _VALID_FILES_SQL + """
+SELECT json_extract_string(j, '$.events[0].home.name') AS home_team_name,
+       json_extract_string(j, '$.events[0].home.abbreviation') AS home_team_abbreviation,
+       TRY_CAST(json_extract_string(j, '$.events[0].home.teamid') AS BIGINT) AS home_team_id,
+       json_extract_string(j, '$.events[0].visitor.name') AS visitant_team_name,
+       json_extract_string(j, '$.events[0].visitor.abbreviation') AS visitant_team_abbreviation,
+       TRY_CAST(json_extract_string(j, '$.events[0].visitor.teamid') AS BIGINT) AS visitant_team_id,
+       game_id, game_date
+FROM games
+"""
+
+_ROSTER_SQL = "WITH " + _VALID_FILES_SQL + """,
+sides AS (
+  SELECT path, game_id, game_date, 'home' AS side,
+         json_extract(j, '$.events[0].home') AS block FROM games
+  UNION ALL
+  SELECT path, game_id, game_date, 'visitor', json_extract(j, '$.events[0].visitor') FROM games
+),
+entries AS (
+  SELECT path, game_id, game_date, side, json_extract_string(pl, '$.*') AS v,
+         CAST(TRY_CAST(json_extract_string(block, '$.teamid') AS BIGINT) AS VARCHAR) AS team_id
+  FROM sides, unnest(json_extract(block, '$.players[*]')) AS u(pl)
+),
+roster AS (
+  SELECT path, side, v[1] AS last_name, v[2] AS first_name, TRY_CAST(v[3] AS BIGINT) AS player_id,
+         v[4] AS jersey_number, v[5] AS position, game_id, team_id, game_date
+  FROM entries
+)"""
+
+_ROSTER_COLUMNS = "last_name, first_name, player_id, jersey_number, position, game_id, team_id, game_date"
+
+HOME_ROSTER_SQL = _ROSTER_SQL + f"\nSELECT {_ROSTER_COLUMNS} FROM roster WHERE side = 'home'\n"
+
+VISITOR_ROSTER_SQL = _ROSTER_SQL + f"\nSELECT {_ROSTER_COLUMNS} FROM roster WHERE side = 'visitor'\n"
+
+UNION_ROSTERS_SQL = _ROSTER_SQL + f"\nSELECT {_ROSTER_COLUMNS} FROM roster\n"
+
+DISTINCT_PLAYERS_SQL = _ROSTER_SQL + f"""
+SELECT {_ROSTER_COLUMNS} FROM (SELECT DISTINCT path, {_ROSTER_COLUMNS} FROM roster)
+"""
+
+UNION_STORED_AND_NEW_SQL = GAME_TEAMS_SQL + "UNION ALL SELECT * FROM team_data\n"
+
+RECORD_LOADED_FILES_SQL = "WITH " + _VALID_FILES_SQL + """
+SELECT path, game_id, sha256(body) AS content_sha256, modified FROM games
+"""
+
+LATE_DELIVERIES_SQL = "WITH " + _VALID_FILES_SQL + """
+SELECT path, game_id, game_date, modified,
+       (epoch_us(modified) - epoch_us(CAST(game_date AS TIMESTAMP))) / 3600e6 AS delay_hours
+FROM games
+WHERE game_date IS NOT NULL
+  AND epoch_us(modified) - epoch_us(CAST(game_date AS TIMESTAMP)) > 7 * 86400e6
+"""
+
+CLASSIFY_DELIVERIES_SQL = "WITH " + _VALID_FILES_SQL + """
+SELECT c.path,
+       CASE WHEN c.j IS NOT NULL AND json_type(c.j) = 'OBJECT'
+            THEN json_extract_string(c.j, '$.gameid') END AS game_id,
+       CASE WHEN NOT c.valid THEN 'invalid'
+            WHEN NOT EXISTS (SELECT 1 FROM ingest_log l WHERE l.path = c.path) THEN 'new'
+            WHEN EXISTS (SELECT 1 FROM ingest_log l
+                         WHERE l.path = c.path AND l.content_sha256 = sha256(c.body)) THEN 'unchanged'
+            ELSE 'changed' END AS status
+FROM checked c
+"""
+
+FILTER_JSON_MEMBERS_SQL = "SELECT * FROM game_files WHERE contains(member, '.json')"
+
+ARCHIVE_NAME_SQL = """
+SELECT url, listed_at,
+       left(split_part(url, '/', -1), greatest(length(split_part(url, '/', -1)) - 3, 0)) || '.7z'
+         AS archive
+FROM url_manifest
+"""
+
+DETECT_NEW_URLS_SQL = """
+WITH m AS (
+  SELECT trim(url) AS url, min(listed_at) AS first_listed FROM url_manifest
+  WHERE trim(url) <> '' GROUP BY 1
+)
+SELECT url, left(split_part(url, '/', -1), greatest(length(split_part(url, '/', -1)) - 3, 0)) || '.7z'
+         AS archive, first_listed
+FROM m WHERE url NOT IN (SELECT trim(url) FROM ingest_log WHERE url IS NOT NULL)
+"""
