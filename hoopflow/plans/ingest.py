@@ -137,8 +137,8 @@ def conform_schema(spark: SparkSession, root: str) -> DataFrame:
 # tests compare them.
 
 # Current delivery of each game-file path, its JSON, and whether it is a
-# valid game document.
-_VALID_FILES_SQL = """
+# valid game document (CTEs cur, doc, checked, games).
+VALID_FILES_CTE = """
 cur AS (
   SELECT path, archive, member, modified, body FROM (
     SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified DESC) AS rn
@@ -173,17 +173,22 @@ games AS (
   FROM checked WHERE valid
 )"""
 
-_PLAYS_SQL = _VALID_FILES_SQL + """,
+# Plays and moments of the files of CTE ``{src}`` (columns game_id,
+# game_date, path, j).
+PLAYS_CTE = """
 plays AS (
   SELECT g.game_id, g.game_date, g.path, u.i - 1 AS play_index, u.p
-  FROM games g, unnest(json_extract(g.j, '$.events[*]')) WITH ORDINALITY AS u(p, i)
+  FROM {src} g, unnest(json_extract(g.j, '$.events[*]')) WITH ORDINALITY AS u(p, i)
 ),
 moments AS (
   SELECT game_id, game_date, json_extract_string(p, '$.eventId') AS event_id, m
   FROM plays, unnest(json_extract(p, '$.moments[*]')) AS u(m)
 )"""
 
-TRACKING_POINTS_SQL = "WITH " + _PLAYS_SQL + """
+_PLAYS_SQL = VALID_FILES_CTE + ",\n" + PLAYS_CTE.format(src="games")
+
+# Fact rows of the moments CTE.
+POINTS_SELECT = """
 SELECT TRY_CAST(json_extract_string(e, '$[0]') AS BIGINT) AS team_id,
        TRY_CAST(json_extract_string(e, '$[1]') AS BIGINT) AS player_id,
        TRY_CAST(json_extract_string(e, '$[2]') AS FLOAT) AS location_x,
@@ -196,6 +201,8 @@ SELECT TRY_CAST(json_extract_string(e, '$[0]') AS BIGINT) AS team_id,
 FROM moments, unnest(json_extract(m, '$[5][*]')) AS u(e)
 """
 
+TRACKING_POINTS_SQL = "WITH " + _PLAYS_SQL + POINTS_SELECT
+
 EXPLODE_PLAYS_SQL = "WITH " + _PLAYS_SQL + """
 SELECT game_id, json_extract_string(p, '$.eventId') AS event_id, game_date,
        CAST(play_index AS INTEGER) AS play_index,
@@ -213,11 +220,11 @@ SELECT game_id, event_id,
 FROM moments
 """
 
-CAST_GAME_DATE_SQL = "WITH " + _VALID_FILES_SQL + """
+CAST_GAME_DATE_SQL = "WITH " + VALID_FILES_CTE + """
 SELECT path, date_text AS game_date_text, game_date FROM games
 """
 
-GAME_TEAMS_SQL = "WITH " + _VALID_FILES_SQL + """
+GAME_TEAMS_SQL = "WITH " + VALID_FILES_CTE + """
 SELECT json_extract_string(j, '$.events[0].home.name') AS home_team_name,
        json_extract_string(j, '$.events[0].home.abbreviation') AS home_team_abbreviation,
        TRY_CAST(json_extract_string(j, '$.events[0].home.teamid') AS BIGINT) AS home_team_id,
@@ -228,7 +235,7 @@ SELECT json_extract_string(j, '$.events[0].home.name') AS home_team_name,
 FROM games
 """
 
-_ROSTER_SQL = "WITH " + _VALID_FILES_SQL + """,
+_ROSTER_SQL = "WITH " + VALID_FILES_CTE + """,
 sides AS (
   SELECT path, game_id, game_date, 'home' AS side,
          json_extract(j, '$.events[0].home') AS block FROM games
@@ -260,11 +267,11 @@ SELECT {_ROSTER_COLUMNS} FROM (SELECT DISTINCT path, {_ROSTER_COLUMNS} FROM rost
 
 UNION_STORED_AND_NEW_SQL = GAME_TEAMS_SQL + "UNION ALL SELECT * FROM team_data\n"
 
-RECORD_LOADED_FILES_SQL = "WITH " + _VALID_FILES_SQL + """
+RECORD_LOADED_FILES_SQL = "WITH " + VALID_FILES_CTE + """
 SELECT path, game_id, sha256(body) AS content_sha256, modified FROM games
 """
 
-LATE_DELIVERIES_SQL = "WITH " + _VALID_FILES_SQL + """
+LATE_DELIVERIES_SQL = "WITH " + VALID_FILES_CTE + """
 SELECT path, game_id, game_date, modified,
        (epoch_us(modified) - epoch_us(CAST(game_date AS TIMESTAMP))) / 3600e6 AS delay_hours
 FROM games
@@ -272,7 +279,7 @@ WHERE game_date IS NOT NULL
   AND epoch_us(modified) - epoch_us(CAST(game_date AS TIMESTAMP)) > 7 * 86400e6
 """
 
-CLASSIFY_DELIVERIES_SQL = "WITH " + _VALID_FILES_SQL + """
+CLASSIFY_DELIVERIES_SQL = "WITH " + VALID_FILES_CTE + """
 SELECT c.path,
        CASE WHEN c.j IS NOT NULL AND json_type(c.j) = 'OBJECT'
             THEN json_extract_string(c.j, '$.gameid') END AS game_id,
@@ -302,3 +309,39 @@ SELECT url, left(split_part(url, '/', -1), greatest(length(split_part(url, '/',
          AS archive, first_listed
 FROM m WHERE url NOT IN (SELECT trim(url) FROM ingest_log WHERE url IS NOT NULL)
 """
+
+SCAN_GAME_JSON_SQL = "WITH " + VALID_FILES_CTE + """
+SELECT path, json_extract_string(j, '$.gameid') AS game_id,
+       json_extract_string(j, '$.gamedate') AS game_date_text,
+       CAST(json_array_length(j, '$.events') AS INTEGER) AS plays
+FROM doc
+WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.gameid') = 'VARCHAR'
+  AND json_type(j, '$.gamedate') = 'VARCHAR' AND json_type(j, '$.events') = 'ARRAY'
+"""
+
+QUARANTINE_INVALID_FILES_SQL = "WITH " + VALID_FILES_CTE + """,
+r AS (
+  SELECT path, member, modified,
+    CASE WHEN j IS NULL THEN 'not_json'
+         WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+         WHEN coalesce(json_type(j, '$.gameid'), 'NULL') = 'NULL' THEN 'no_gameid'
+         WHEN NOT json_exists(j, '$.gamedate') THEN 'no_gamedate'
+         WHEN NOT coalesce(json_type(j, '$.events') = 'ARRAY'
+                           AND json_array_length(j, '$.events') > 0, false) THEN 'no_events'
+         WHEN NOT coalesce(list_bool_and(list_transform(json_extract(j, '$.events[*]'), lambda p:
+                json_type(p) = 'OBJECT' AND coalesce(json_type(p, '$.home') = 'OBJECT', false)
+                AND coalesce(json_type(p, '$.visitor') = 'OBJECT', false)
+                AND coalesce(json_type(p, '$.moments') = 'ARRAY', false))), true) THEN 'bad_play'
+         WHEN NOT coalesce(list_bool_and(list_transform(json_extract(j, '$.events[*].moments[*]'),
+                lambda m: json_type(m) = 'ARRAY' AND json_array_length(m) >= 6)), true)
+           THEN 'bad_moment'
+         WHEN NOT valid THEN 'bad_entity'
+    END AS reason,
+    CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT'
+         THEN json_extract_string(j, '$.gameid') END AS game_id
+  FROM checked
+)
+SELECT path, member, modified, reason, game_id FROM r WHERE reason IS NOT NULL
+"""
+
+LOAD_GAMES_SQL = TRACKING_POINTS_SQL

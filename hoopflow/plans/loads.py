@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hoopflow.functions.scalars import archive_name, sha256_hex
 from hoopflow.operators import dimensions, games, sinks, stored, tracking
+from hoopflow.plans.ingest import VALID_FILES_CTE
 from hoopflow.schemas import TEAMS
 from hoopflow.session import run_folder, stage, table
 from hoopflow.sources.folder import landing_folder
@@ -239,3 +240,42 @@ def load_and_retire(spark: SparkSession, landing: str, archive: str) -> DataFram
         _move_files(archive), "path string, moved boolean"
     ).write.parquet(moved_path)
     return spark.read.parquet(moved_path)
+
+
+# Reference SQL (DuckDB dialect, the tables registered as views under their
+# names) of the jobs above; the tests compare them.  (A load returns the
+# fact rows of the current valid game files: ``ingest.LOAD_GAMES_SQL``.)
+
+def _newest_per_game_cte() -> str:
+    return VALID_FILES_CTE + """,
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY modified DESC, path DESC) AS rn
+    FROM games) WHERE rn = 1
+)"""
+
+
+UPSERT_TEAM_DATA_SQL = "WITH " + _newest_per_game_cte() + """,
+new_rows AS (
+  SELECT json_extract_string(j, '$.events[0].home.name') AS home_team_name,
+         json_extract_string(j, '$.events[0].home.abbreviation') AS home_team_abbreviation,
+         TRY_CAST(json_extract_string(j, '$.events[0].home.teamid') AS BIGINT) AS home_team_id,
+         json_extract_string(j, '$.events[0].visitor.name') AS visitant_team_name,
+         json_extract_string(j, '$.events[0].visitor.abbreviation') AS visitant_team_abbreviation,
+         TRY_CAST(json_extract_string(j, '$.events[0].visitor.teamid') AS BIGINT) AS visitant_team_id,
+         game_id, game_date
+  FROM newest
+),
+kept AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY game_id
+      ORDER BY game_date IS NULL, home_team_name NULLS FIRST, home_team_abbreviation NULLS FIRST,
+               home_team_id NULLS FIRST, visitant_team_name NULLS FIRST,
+               visitant_team_abbreviation NULLS FIRST, visitant_team_id NULLS FIRST,
+               game_id NULLS FIRST, game_date NULLS FIRST) AS rn
+    FROM team_data
+    WHERE game_id IS NOT NULL AND game_id NOT IN (SELECT game_id FROM new_rows)) WHERE rn = 1
+)
+SELECT * FROM kept UNION ALL SELECT * FROM new_rows
+"""
