@@ -64,6 +64,37 @@ def raw_roster(games: DataFrame, side: str, keep: tuple[str, ...] = ()) -> DataF
     )
 
 
+def raw_rosters(games: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Untyped roster entries of both sides of each file's first play in one
+    pass over the parsed files (home entries first, then visitor): ``side``,
+    the raw team id, the entry's five raw values and the ``keep`` columns.
+    Both sides come out of one generator, so the files are read and parsed
+    once for the two of them."""
+    first = F.get(F.col("plays"), 0)
+    sides = F.array(
+        *[
+            F.struct(
+                F.lit(side).alias("side"),
+                first[side]["teamid"].alias("raw_team_id"),
+                first[side]["players"].alias("players"),
+            )
+            for side in SIDES
+        ]
+    )
+    return (
+        games.select(*keep, "game_id", "game_date", F.inline(sides))
+        .select(*keep, "game_id", "game_date", "side", "raw_team_id", F.explode("players").alias("entry"))
+        .select(
+            *keep,
+            "game_id",
+            "game_date",
+            "side",
+            "raw_team_id",
+            *[F.get(F.map_values("entry"), i).alias(f"raw_{name}") for i, name in enumerate(PLAYER_VALUES)],
+        )
+    )
+
+
 def typed_roster(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Roster entries typed to the ``players_data`` schema; the team id is
     the side's whole-number ``teamid`` written as decimal text."""
@@ -95,8 +126,9 @@ def visitor_roster(games: DataFrame) -> DataFrame:
 
 
 def union_rosters(games: DataFrame) -> DataFrame:
-    """Both sides' roster rows as one multiset (``UNION ALL``)."""
-    return home_roster(games).unionByName(visitor_roster(games))
+    """Both sides' roster rows as one multiset (``UNION ALL``), made in one
+    pass over the files."""
+    return typed_roster(raw_rosters(games))
 
 
 def distinct_players(games: DataFrame) -> DataFrame:
@@ -108,6 +140,5 @@ def distinct_players(games: DataFrame) -> DataFrame:
     dozen rows per file, so the shuffle is small next to the fact.
     """
     keep = ("path",)
-    rows = [typed_roster(raw_roster(games, side, keep), keep) for side in SIDES]
-    both = rows[0].unionByName(rows[1])
+    both = typed_roster(raw_rosters(games, keep), keep)
     return both.dropDuplicates(["path", *PLAYERS.names]).select(*PLAYERS.names)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopflow.functions.scalars import float32, game_date, whole_number
-from hoopflow.operators.dimensions import PLAYER_VALUES, SIDES, raw_roster
+from hoopflow.operators.dimensions import PLAYER_VALUES, raw_rosters
 from hoopflow.schemas import CORRUPT, ENTITIES, GAME
 
 # Validation rules, in the order a file is checked against them.
@@ -274,8 +274,7 @@ def cast_losses(valid: DataFrame) -> DataFrame:
             "game_date": (F.col("game_date_text"), game_date(F.col("game_date_text"))),
         },
     )
-    rosters = [raw_roster(valid, side, ("game_date_text",)) for side in SIDES]
-    roster = rosters[0].unionByName(rosters[1])
+    roster = raw_rosters(valid, ("game_date_text",))
     raw = {n: F.col(f"raw_{n}") for n in PLAYER_VALUES}
     players = _loss_counts(
         roster,

@@ -17,10 +17,18 @@ def json_members(files: DataFrame) -> DataFrame:
 def latest_per_path(files: DataFrame) -> DataFrame:
     """Keep each path's latest delivery.  Rows equal in path and modified are
     copies, so any one of them is kept.  One shuffle on path; each path's
-    deliveries are few, so no group grows with the data."""
+    deliveries are few, so no group grows with the data.
+
+    The shuffle asks for ``spark.sql.shuffle.partitions`` partitions
+    explicitly.  Adaptive execution would otherwise merge them by bytes,
+    and a few megabytes of game documents cost seconds of JSON parsing
+    each, so merged partitions would leave all but one core idle.  The
+    window reuses this partitioning; no second exchange is planned."""
+    parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     w = Window.partitionBy("path").orderBy(F.col("modified").desc())
     return (
-        files.withColumn("_rank", F.row_number().over(w))
+        files.repartition(parts, "path")
+        .withColumn("_rank", F.row_number().over(w))
         .filter("_rank = 1")
         .drop("_rank")
     )
