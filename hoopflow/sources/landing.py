@@ -4,7 +4,7 @@ delivery is the one that counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,21 +16,25 @@ def json_members(files: DataFrame) -> DataFrame:
 
 def latest_per_path(files: DataFrame) -> DataFrame:
     """Keep each path's latest delivery.  Rows equal in path and modified are
-    copies, so any one of them is kept.  One shuffle on path; each path's
-    deliveries are few, so no group grows with the data.
-
-    The shuffle asks for ``spark.sql.shuffle.partitions`` partitions
-    explicitly.  Adaptive execution would otherwise merge them by bytes,
-    and a few megabytes of game documents cost seconds of JSON parsing
-    each, so merged partitions would leave all but one core idle.  The
-    window reuses this partitioning; no second exchange is planned."""
+    copies, so one of them is kept.
+
+    The latest time of each path is found on the keys alone (a partial
+    aggregate, so only one small row per path and task is shuffled), and
+    the deliveries are semi-joined to it on ``(path, modified)``.  A path
+    delivered very often therefore spreads its old deliveries over many
+    tasks instead of sorting them all in one, as a window per path would.
+    The bodies are shuffled once, into ``spark.sql.shuffle.partitions``
+    partitions asked for explicitly: adaptive execution would otherwise
+    merge them by bytes, and a few megabytes of game documents cost seconds
+    of JSON parsing each, leaving all but one core idle.  The join and the
+    removal of copies reuse that partitioning."""
     parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    w = Window.partitionBy("path").orderBy(F.col("modified").desc())
+    newest = files.groupBy("path").agg(F.max("modified").alias("modified"))
     return (
-        files.repartition(parts, "path")
-        .withColumn("_rank", F.row_number().over(w))
-        .filter("_rank = 1")
-        .drop("_rank")
+        files.repartition(parts, "path", "modified")
+        .join(newest, ["path", "modified"], "left_semi")
+        .dropDuplicates(["path", "modified"])
+        .select(*files.columns)
     )
 
 
