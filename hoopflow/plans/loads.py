@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hoopflow.functions.scalars import archive_name, sha256_hex
 from hoopflow.operators import dimensions, games, sinks, stored, tracking
 from hoopflow.plans.ingest import VALID_FILES_CTE
-from hoopflow.schemas import TEAMS
+from hoopflow.schemas import TEAMS, VARCHAR_WIDTHS
 from hoopflow.session import run_folder, stage, table
 from hoopflow.sources.folder import landing_folder
 from hoopflow.sources.landing import current_game_files
@@ -108,19 +108,30 @@ def write_loads(
     report_path: str,
 ) -> DataFrame:
     """Append the outputs to the Parquet datasets under ``parquet_root`` and,
-    with ``jdbc``, to the database tables.  Values longer than the database
-    columns are reported to ``report_path`` before any database write, and
-    tables this write creates are sized to hold them.  Returns the width
-    report."""
-    report = stored.check_varchar_widths(outputs)
-    report.write.mode("errorifexists").parquet(report_path)
-    for name, df in outputs.items():
+    with ``jdbc``, to the database tables.
+
+    Each output is computed once and written under the checkpoint folder;
+    the width report, the Parquet append and the database insert all read
+    that copy (only the text columns, for the report).  Values longer than
+    the database columns are reported to ``report_path`` before any
+    database write, and tables this write creates are sized from the report
+    to hold them.  Returns the width report."""
+    staged = {name: stage(sinks.conform(df, name), f"load-{name}") for name, df in outputs.items()}
+    spark = next(iter(staged.values())).sparkSession
+    stored.check_varchar_widths(staged).write.mode("errorifexists").parquet(report_path)
+    report = spark.read.parquet(report_path)
+    for name, df in staged.items():
         sinks.append_parquet(df, os.path.join(parquet_root, name), name)
     if jdbc is not None:
         url, props = jdbc
-        for name, df in outputs.items():
-            sinks.append_jdbc(df, url, name, props, widths=sinks.fitted_widths([df], name))
-    return df.sparkSession.read.parquet(report_path)
+        longest = {
+            (r["table_name"], r["column_name"]): r["length"]
+            for r in report.groupBy("table_name", "column_name").agg(F.max("length").alias("length")).collect()
+        }
+        for name, df in staged.items():
+            widths = {c: max(w, longest.get((name, c), 0)) for c, w in VARCHAR_WIDTHS[name].items()}
+            sinks.append_jdbc(df, url, name, props, widths=widths)
+    return report
 
 
 def load_games(spark: SparkSession, root: str) -> DataFrame:
