@@ -4,7 +4,7 @@ delivery is the one that counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,10 +30,12 @@ def latest_per_path(files: DataFrame) -> DataFrame:
     removal of copies reuse that partitioning."""
     parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     newest = files.groupBy("path").agg(F.max("modified").alias("modified"))
+    copies = Window.partitionBy("path", "modified").orderBy(F.lit(0))
     return (
         files.repartition(parts, "path", "modified")
         .join(newest, ["path", "modified"], "left_semi")
-        .dropDuplicates(["path", "modified"])
+        .withColumn("_copy", F.row_number().over(copies))
+        .filter("_copy = 1")
         .select(*files.columns)
     )
 
