@@ -9,7 +9,7 @@ over that one parse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from hoopflow.operators import dimensions, games, ledger, tracking
+from hoopflow.operators import catalog, dimensions, games, ledger, tracking
 from hoopflow.schemas import TEAMS
 from hoopflow.session import table
 from hoopflow.sources.landing import current_game_files, json_members
@@ -345,3 +345,9 @@ SELECT path, member, modified, reason, game_id FROM r WHERE reason IS NOT NULL
 """
 
 LOAD_GAMES_SQL = TRACKING_POINTS_SQL
+
+
+def discover_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The nested structure of the current game files' JSON: one row per
+    path with its type, merged over all files."""
+    return catalog.discover_schema(current_game_files(table(spark, root, "game_files")))
