@@ -351,3 +351,105 @@ def discover_schema(spark: SparkSession, root: str) -> DataFrame:
     """The nested structure of the current game files' JSON: one row per
     path with its type, merged over all files."""
     return catalog.discover_schema(current_game_files(table(spark, root, "game_files")))
+
+
+def _loss_rows(table_name: str, source: str, cells: list[tuple[str, str, str]]) -> str:
+    """SQL counting, per column, raw values present and those lost by the
+    typed value, over CTE ``source``; ``cells`` are (column, raw, typed)."""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table_name}' AS table_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE ({raw}) IS NOT NULL) AS raw_values, "
+        f"count(*) FILTER (WHERE ({raw}) IS NOT NULL AND ({typed}) IS NULL) AS lost FROM {source}"
+        for c, raw, typed in cells
+    )
+
+
+def _item(expr: str, i: int) -> str:
+    return f"json_extract_string({expr}, '$[{i}]')"
+
+
+def _date_of(text: str) -> str:
+    return (
+        f"TRY_CAST(nullif(regexp_extract({text}, '^\\s*(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}})\\s*$', 1), '')"
+        " AS DATE)"
+    )
+
+
+_BIGINT = "TRY_CAST({} AS BIGINT)"
+_FLOAT = "TRY_CAST({} AS FLOAT)"
+
+CONFORM_SCHEMA_SQL = (
+    "WITH "
+    + VALID_FILES_CTE
+    + """,
+pl AS (SELECT g.game_id, g.date_text, u.p FROM games g, unnest(json_extract(g.j, '$.events[*]')) AS u(p)),
+mo AS (
+  SELECT game_id, date_text, json_extract_string(p, '$.eventId') AS event_id, m
+  FROM pl, unnest(json_extract(p, '$.moments[*]')) AS u(m)
+),
+en AS (SELECT mo.*, u.e FROM mo, unnest(json_extract(mo.m, '$[5][*]')) AS u(e)),
+sides AS (
+  SELECT game_id, date_text, game_date, json_extract(j, '$.events[0].home') AS block FROM games
+  UNION ALL
+  SELECT game_id, date_text, game_date, json_extract(j, '$.events[0].visitor') FROM games
+),
+ro AS (
+  SELECT game_id, date_text, game_date, json_extract_string(block, '$.teamid') AS raw_team,
+         json_extract_string(pl, '$.*') AS v
+  FROM sides, unnest(json_extract(block, '$.players[*]')) AS u(pl)
+),
+tm AS (
+  SELECT game_id, date_text, game_date, json_extract(j, '$.events[0].home') AS h,
+         json_extract(j, '$.events[0].visitor') AS w
+  FROM games
+)
+"""
+    + _loss_rows(
+        "location_data",
+        "en",
+        [
+            ("team_id", _item("e", 0), _BIGINT.format(_item("e", 0))),
+            ("player_id", _item("e", 1), _BIGINT.format(_item("e", 1))),
+            ("location_x", _item("e", 2), _FLOAT.format(_item("e", 2))),
+            ("location_y", _item("e", 3), _FLOAT.format(_item("e", 3))),
+            ("location_z", _item("e", 4), _FLOAT.format(_item("e", 4))),
+            ("game_clock", _item("m", 2), _FLOAT.format(_item("m", 2))),
+            ("shot_clock", _item("m", 3), _FLOAT.format(_item("m", 3))),
+            ("period", _item("m", 0), f"TRY_CAST({_item('m', 0)} AS INTEGER)"),
+            ("game_id", "game_id", "game_id"),
+            ("event_id", "event_id", "event_id"),
+            ("game_date", "date_text", _date_of("date_text")),
+        ],
+    )
+    + "\nUNION ALL\n"
+    + _loss_rows(
+        "players_data",
+        "ro",
+        [
+            ("last_name", "v[1]", "v[1]"),
+            ("first_name", "v[2]", "v[2]"),
+            ("player_id", "v[3]", _BIGINT.format("v[3]")),
+            ("jersey_number", "v[4]", "v[4]"),
+            ("position", "v[5]", "v[5]"),
+            ("game_id", "game_id", "game_id"),
+            ("team_id", "raw_team", _BIGINT.format("raw_team")),
+            ("game_date", "date_text", "game_date"),
+        ],
+    )
+    + "\nUNION ALL\n"
+    + _loss_rows(
+        "team_data",
+        "tm",
+        [
+            ("home_team_name", "json_extract_string(h, '$.name')", "json_extract_string(h, '$.name')"),
+            ("home_team_abbreviation", "json_extract_string(h, '$.abbreviation')", "json_extract_string(h, '$.abbreviation')"),
+            ("home_team_id", "json_extract_string(h, '$.teamid')", _BIGINT.format("json_extract_string(h, '$.teamid')")),
+            ("visitant_team_name", "json_extract_string(w, '$.name')", "json_extract_string(w, '$.name')"),
+            ("visitant_team_abbreviation", "json_extract_string(w, '$.abbreviation')", "json_extract_string(w, '$.abbreviation')"),
+            ("visitant_team_id", "json_extract_string(w, '$.teamid')", _BIGINT.format("json_extract_string(w, '$.teamid')")),
+            ("game_id", "game_id", "game_id"),
+            ("game_date", "date_text", "game_date"),
+        ],
+    )
+    + "\n"
+)

@@ -26,6 +26,7 @@ PAIRS = {
     "filter_json_members": (ig.filter_json_members, ig.FILTER_JSON_MEMBERS_SQL),
     "archive_name": (ig.archive_name, ig.ARCHIVE_NAME_SQL),
     "detect_new_urls": (ig.detect_new_urls, ig.DETECT_NEW_URLS_SQL),
+    "conform_schema": (ig.conform_schema, ig.CONFORM_SCHEMA_SQL),
 }
 
 
