@@ -14,12 +14,16 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names in
-    ``spark.checkpoint.dir``.  Raises if none is set: a lineage cut must land
-    on storage every executor can reach."""
+    """The shared folder for staged tables, run outputs and stream
+    checkpoints: the one the session names in ``spark.checkpoint.dir``.
+    When it is unset, a folder under the session's warehouse directory
+    (``spark.sql.warehouse.dir``, the catalog's shared table storage) is
+    used and recorded in ``spark.checkpoint.dir`` for the session."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_hoopflow_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
