@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from hoopflow.operators import catalog, dimensions, games, ledger, tracking
 from hoopflow.schemas import TEAMS
-from hoopflow.session import table
+from hoopflow.session import run_folder, table
 from hoopflow.sources.landing import current_game_files, json_members
 
 
@@ -90,8 +90,13 @@ def archive_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_files(spark: SparkSession, root: str) -> DataFrame:
-    """Current game files that fail validation, with the first broken rule."""
-    return games.quarantined(parsed_game_files(spark, root)).drop("body")
+    """Current game files that fail validation, with the first broken rule.
+    The quarantined rows, bodies included, are written to a fresh folder
+    under the checkpoint folder, apart from any loaded data; the listing is
+    read back from there."""
+    path = run_folder(spark, "quarantine")
+    games.quarantined(parsed_game_files(spark, root)).write.parquet(path)
+    return spark.read.parquet(path).drop("body")
 
 
 def classify_deliveries(spark: SparkSession, root: str) -> DataFrame:
