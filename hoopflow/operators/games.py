@@ -191,31 +191,39 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 
 def game_headers(files: DataFrame) -> DataFrame:
-    """Files whose body is one JSON object with a text ``gameid``, a text
-    ``gamedate`` and an ``events`` list: path, game_id, game_date_text and
-    plays (the list's length, zero allowed).  The body is parsed as a
-    variant, so a file whose plays have an unexpected shape still reports
-    its header."""
+    """Every file's header read from a variant parse of its body: path,
+    game_id, game_date_text, plays (the ``events`` list's length, zero
+    allowed) and ``reason``, null when the body is one JSON object with a
+    text ``gameid``, a text ``gamedate`` and an ``events`` list, else the
+    first of these that fails (``not_json``, ``not_object``, ``no_gameid``,
+    ``no_gamedate``, ``no_events``).  A file whose plays have an unexpected
+    shape still reports its header."""
     v = F.try_parse_json("body")
+
+    def text(path: str) -> Column:
+        return F.when(
+            F.schema_of_variant(F.try_variant_get("_v", path, "variant")) == "STRING",
+            F.try_variant_get("_v", path, "string"),
+        )
+
     header = files.select("path", v.alias("_v")).select(
         "path",
+        F.col("_v").isNotNull().alias("_json"),
         F.try_variant_get("_v", "$", "map<string,variant>").isNotNull().alias("_object"),
-        F.when(
-            F.schema_of_variant(F.try_variant_get("_v", "$.gameid", "variant")) == "STRING",
-            F.try_variant_get("_v", "$.gameid", "string"),
-        ).alias("game_id"),
-        F.when(
-            F.schema_of_variant(F.try_variant_get("_v", "$.gamedate", "variant")) == "STRING",
-            F.try_variant_get("_v", "$.gamedate", "string"),
-        ).alias("game_date_text"),
+        text("$.gameid").alias("game_id"),
+        text("$.gamedate").alias("game_date_text"),
         F.size(F.try_variant_get("_v", "$.events", "array<variant>")).alias("_plays"),
     )
-    return header.filter(
-        F.col("_object")
-        & F.col("game_id").isNotNull()
-        & F.col("game_date_text").isNotNull()
-        & (F.col("_plays") >= 0)
-    ).select("path", "game_id", "game_date_text", F.col("_plays").cast("int").alias("plays"))
+    reason = (
+        F.when(~F.col("_json"), "not_json")
+        .when(~F.col("_object"), "not_object")
+        .when(F.col("game_id").isNull(), "no_gameid")
+        .when(F.col("game_date_text").isNull(), "no_gamedate")
+        .when(F.coalesce(F.col("_plays"), F.lit(-1)) < 0, "no_events")
+    )
+    return header.select(
+        "path", "game_id", "game_date_text", F.col("_plays").cast("int").alias("plays"), reason.alias("reason")
+    )
 
 
 def _loss_counts(df: DataFrame, table_name: str, cells: dict[str, tuple[Column, Column]]) -> DataFrame:

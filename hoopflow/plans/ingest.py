@@ -9,6 +9,7 @@ over that one parse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from hoopflow.operators import catalog, dimensions, games, ledger, tracking
 from hoopflow.schemas import TEAMS
 from hoopflow.session import run_folder, table
@@ -126,8 +127,15 @@ def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def scan_game_json(spark: SparkSession, root: str) -> DataFrame:
     """Each current game file that is a JSON object with a text ``gameid``,
     a text ``gamedate`` and an ``events`` list: its id, date text and number
-    of plays (zero allowed)."""
-    return games.game_headers(current_game_files(table(spark, root, "game_files")))
+    of plays (zero allowed).  The other files are written, with path and
+    reason, to a fresh quarantine folder under the checkpoint folder."""
+    path = run_folder(spark, "scan-headers")
+    games.game_headers(current_game_files(table(spark, root, "game_files"))).write.parquet(path)
+    headers = spark.read.parquet(path)
+    headers.filter(F.col("reason").isNotNull()).select("path", "reason").write.parquet(
+        run_folder(spark, "scan-quarantine")
+    )
+    return headers.filter(F.col("reason").isNull()).drop("reason")
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:

@@ -131,3 +131,19 @@ def test_fact_plan_has_no_exchange_or_python(spark, capsys):
     plan.explain()
     text = capsys.readouterr().out
     assert "Exchange" not in text and "Python" not in text
+
+
+def test_headers_name_what_they_lack(spark):
+    docs = {
+        "a.json": json.dumps({**GOOD, "events": []}),
+        "b.json": json.dumps({"gameid": "1", "gamedate": "x"}),
+        "c.json": json.dumps({"gameid": 1, "gamedate": "x", "events": []}),
+        "d.json": "[]",
+        "e.json": "{",
+    }
+    rows = {r["path"].split("/")[-1]: r for r in games.game_headers(_files(spark, list(docs.items()))).collect()}
+    assert rows["a.json"]["reason"] is None and rows["a.json"]["plays"] == 0
+    assert rows["b.json"]["reason"] == "no_events"
+    assert rows["c.json"]["reason"] == "no_gameid"
+    assert rows["d.json"]["reason"] == "not_object"
+    assert rows["e.json"]["reason"] == "not_json"
