@@ -290,3 +290,47 @@ kept AS (
 )
 SELECT * FROM kept UNION ALL SELECT * FROM new_rows
 """
+
+
+def repair_double_loads_in(spark: SparkSession, store: str) -> DataFrame:
+    """Undo repeated loads in the fact of the store at ``store`` (tables in
+    ``game_id=...`` folders), in place: only games with two or more team
+    rows are read, repaired and written back, replacing their folders;
+    every other game's files stay untouched.  The repaired rows are staged
+    under the checkpoint folder first, since a folder cannot be overwritten
+    while it is being read.  Returns the repaired rows written."""
+    fact_path = os.path.join(store, "location_data")
+    fact = read_stored(spark, fact_path, "location_data")
+    teams = read_stored(spark, os.path.join(store, "team_data"), "team_data")
+    doubled = (
+        teams.filter(F.col("game_id").isNotNull())
+        .groupBy("game_id")
+        .agg(F.count(F.lit(1)).alias("_k"))
+        .filter("_k > 1")
+        .select("game_id")
+    )
+    repaired = stored.repair_double_loads(fact.join(doubled, "game_id", "left_semi"), teams)
+    staged = stage(repaired, "repaired-fact")
+    sinks.replace_games_parquet(staged, fact_path, "location_data")
+    return staged
+
+
+def dedupe_dimensions_in(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """Remove exact repeats from the roster and team tables of the store at
+    ``store`` in place, game by game: only games holding repeats are
+    rewritten.  Returns the rewritten rows per table."""
+    out = {}
+    for name in ("players_data", "team_data"):
+        path = os.path.join(store, name)
+        rows = read_stored(spark, path, name)
+        repeated = (
+            rows.groupBy(*rows.columns)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .filter("_n > 1")
+            .select("game_id")
+            .distinct()
+        )
+        fixed = stage(stored.dedupe_rows(rows.join(repeated, "game_id", "left_semi")), f"dedupe-{name}")
+        sinks.replace_games_parquet(fixed, path, name)
+        out[name] = fixed
+    return out
