@@ -1,5 +1,6 @@
-"""The raw folder of downloaded or hand-dropped 7z archives, and the
-download of listed links into it."""
+"""The raw folder of downloaded or hand-dropped 7z archives: listing them,
+expanding them into their member files, and the download of listed links
+into it."""
 
 from __future__ import annotations
 
@@ -21,6 +22,51 @@ def scan_archives(spark: SparkSession, raw: str) -> DataFrame:
     )
 
 
+def _expand(batch_bytes: int):
+    """A ``mapInPandas`` function turning each archive row into one row per
+    member file, yielding batches of about ``batch_bytes`` of member bytes
+    so no archive's members travel in a single Arrow batch."""
+
+    def expand(batches):
+        import pandas as pd
+
+        from hoopflow.sources.sevenzip import read_members
+
+        for batch in batches:
+            for archive, content in zip(batch["archive"], batch["content"]):
+                rows, size = [], 0
+                try:
+                    for member, body in read_members(content):
+                        rows.append((archive, member, body))
+                        size += len(body)
+                        if size >= batch_bytes:
+                            yield pd.DataFrame(rows, columns=["archive", "member", "body"])
+                            rows, size = [], 0
+                except ValueError as error:
+                    raise ValueError(f"{archive}: {error}") from error
+                if rows:
+                    yield pd.DataFrame(rows, columns=["archive", "member", "body"])
+
+    return expand
+
+
+def expand_archives(spark: SparkSession, raw: str, batch_bytes: int = 64 << 20) -> DataFrame:
+    """One row per member file of every 7z archive lying directly in ``raw``
+    (the archives ``scan_archives`` lists): ``archive`` (file name),
+    ``member`` (path inside the archive) and ``body`` (the member's bytes as
+    UTF-8 text).  Directory entries give no rows; empty files give empty
+    text.  A damaged or unsupported archive fails the job with its name.
+
+    Archives are read as binary files, so Spark spreads them over tasks;
+    each task decodes its archives one folder at a time in Python
+    (``mapInPandas``).  An archive cannot be split, so one archive is
+    decoded by one task: a game's archive is tens of megabytes."""
+    files = spark.read.format("binaryFile").load(raw.rstrip("/") + "/*.7z")
+    archives = files.select(F.substring_index(F.col("path"), "/", -1).alias("archive"), "content")
+    members = archives.mapInPandas(_expand(batch_bytes), "archive string, member string, body binary")
+    return members.select("archive", "member", F.col("body").cast("string").alias("body"))
+
+
 def _download(raw: str, timeout: float):
     """A ``mapInPandas`` function fetching each link and writing its bytes
     under ``raw`` with the file system ``raw`` names."""
