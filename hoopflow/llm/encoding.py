@@ -40,7 +40,7 @@ class WordEncoder:
     """Encodes texts to ids held as little-endian unsigned 32-bit integers.
     The cache starts afresh when it holds ``capacity`` words."""
 
-    def __init__(self, path: str, capacity: int = 700_000):
+    def __init__(self, path: str, capacity: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         self.capacity = capacity
         self.known: dict[str, bytes] = {}

@@ -56,6 +56,7 @@ def _encode(vocabulary_path: str, window: int, with_ids: bool):
                             row["ids"] = pack.compress(piece)
                         rows.append(row)
                 yield pa.RecordBatch.from_pylist(rows, _PIECE)
+        words.known.clear()  # the worker lives on and serves other stages
         yield pa.RecordBatch.from_pylist([{"start": -1, "length": n_docs, "ids": pack.compress(in_docs.tobytes())}], _PIECE)
 
     return encode
@@ -164,7 +165,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.set_column(batch.schema.get_field_index("ids"), "ids", ids)
 
 
-def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = 2048, with_ids: bool = True, shard_tokens: int = 3_000_000) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = 2048, with_ids: bool = True, shard_tokens: int = 2_000_000) -> DataFrame:
     """Pack every document, encoded and ended with id 1, into sequences of at
     most ``window`` ids. One row per piece of a document: ``doc_id``,
     ``start`` and ``length`` in the document's ids, their ``ids_crc32``,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hoopflow.llm.automata import Automaton
 from hoopflow.llm.corpus import documents, texts
+from hoopflow.session import stage
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -79,6 +80,7 @@ def learn_formats(docs: DataFrame, max_docs: int = 20_000, max_values: int = 2_0
 
     chosen = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id").mapInArrow(read, "kind string, value string").distinct()
+    found = stage(found, "credential-examples")
     values: dict[str, list[str]] = {}
     for kind in ("assign", "access", "hex", "ordinary"):
         rows = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_values)

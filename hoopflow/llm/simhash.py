@@ -104,19 +104,21 @@ def linking_pairs(prints: DataFrame, most: int = 3, group: int = 1024) -> DataFr
         ones = (1 << width) - 1
         variants = (
             rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(2 * width - 1))))
-            .selectExpr(
-                "print",
-                f"mask | (shiftleft({ones}L, field + {width} * (bit div {width})) & ~shiftleft(1L, field + bit)) AS mask",
-                f"CAST(field + {width} * (1 - bit div {width}) AS INT) AS field",
-            )
-            .selectExpr("print", "mask", "field", "print & mask AS value")
+            .selectExpr("print", f"mask | shiftleft({ones}L, CAST(field + {width} * (bit div {width}) AS INT)) AS whole", "shiftleft(1L, field + bit) AS gap")
+            .selectExpr("print", "whole & ~gap AS mask", "gap")
+            .selectExpr("print", "mask", "gap", "print & mask AS value")
         )
         shared = stage(
-            variants.groupBy("mask", "value").agg(F.count("*").alias("n"), F.min("print").alias("low"), F.max("print").alias("high")).where("n > 1"),
+            variants.groupBy("mask", "value").agg(F.count("*").alias("n"), F.min("print").alias("low"), F.max("print").alias("high"), F.max("gap").alias("gap")).where("n > 1"),
             "shared-variants",
         )
         found.append(shared.where(f"n = 2 AND bit_count(high ^ low) <= {most}").select("high", "low"))
-        crowded = variants.join(shared.where("n > 2").select("mask", "value", "n"), ["mask", "value"])
+        # A variant stands for two values of its segment, so its members are found by whole segments: two rows each, not one per bit.
+        segments = rows.withColumn("half", F.explode(F.array(F.lit(0), F.lit(1)))).selectExpr(
+            "print", f"mask | shiftleft({ones}L, field + {width} * half) AS whole", f"field + {width} * (1 - half) AS field"
+        ).selectExpr("print", "whole", "field", "print & whole AS segment")
+        keys = shared.where("n > 2").selectExpr("mask", "value", "n", "mask | gap AS whole", "explode(array(value, value | gap)) AS segment")
+        crowded = segments.join(keys, ["whole", "segment"]).select("print", "mask", "field", "value", "n")
         small = crowded if width == 8 else crowded.where(F.col("n") <= group)
         found.append(
             small.groupBy("mask", "value").agg(F.collect_list("print").alias("prints")).select("prints").mapInPandas(_link_groups(most), "high long, low long")

@@ -110,6 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str) -> Dat
                     filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
                     file = TokenFile(filesystem, path, id_bytes)
                 file.add(doc_id, words.encode(text) + END)
+        words.known.clear()  # the worker lives on and serves other stages
         if file is not None:
             file.close()
             row = {"uri": uri, "first_id": file.entries[0][0], "n_docs": len(file.entries), "n_ids": sum(entry[3] for entry in file.entries)}
