@@ -27,9 +27,16 @@ def archive_name(url: Column) -> Column:
     return F.concat(F.left(last, F.length(last) - 3), F.lit(".7z"))
 
 
+def stripped(name: str) -> Column:
+    """A text column without leading and trailing white space of any kind."""
+    return F.regexp_replace(name, r"^\s+|\s+$", "")
+
+
 def whole_number(text: Column, kind: str = "bigint") -> Column:
-    """A JSON number's text as an integer type; null unless it is whole."""
-    return text.try_cast(kind)
+    """A JSON number's text as an integer type, ``101.0`` included; null
+    unless it is whole."""
+    whole = F.when(text.rlike(r"^-?\d+\.0+$"), F.substring_index(text, ".", 1))
+    return F.coalesce(text.try_cast(kind), whole.try_cast(kind))
 
 
 def float32(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopflow.functions.scalars import whole_number
-from hoopflow.schemas import PLAYERS
+from hoopflow.schemas import PLAYER_ENTRIES, PLAYERS
 
 # Positional meaning of a player object's five values, in document order.
 PLAYER_VALUES = ("last_name", "first_name", "player_id", "jersey_number", "position")
@@ -54,7 +54,7 @@ def raw_roster(games: DataFrame, side: str, keep: tuple[str, ...] = ()) -> DataF
         "game_id",
         "game_date",
         block["teamid"].alias("raw_team_id"),
-        F.explode(block["players"]).alias("entry"),
+        F.explode(F.from_json(block["players"], PLAYER_ENTRIES)).alias("entry"),
     ).select(
         *keep,
         "game_id",
@@ -83,7 +83,7 @@ def raw_rosters(games: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
     return (
         games.select(*keep, "game_id", "game_date", F.inline(sides))
-        .select(*keep, "game_id", "game_date", "side", "raw_team_id", F.explode("players").alias("entry"))
+        .select(*keep, "game_id", "game_date", "side", "raw_team_id", F.explode(F.from_json("players", PLAYER_ENTRIES)).alias("entry"))
         .select(
             *keep,
             "game_id",

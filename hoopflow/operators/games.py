@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StringType, StructField, StructType
 
 from hoopflow.functions.scalars import float32, game_date, whole_number
 from hoopflow.operators.dimensions import PLAYER_VALUES, raw_rosters
@@ -34,7 +35,22 @@ REASONS = (
     "bad_entity",
 )
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+
+def _wrapped(body: Column) -> Column:
+    """A body as the first member of an object that ends with ``end``: the
+    end is only read when the body is one complete JSON value."""
+    return F.concat(F.lit('{"d":'), body, F.lit(',"end":1}'))
+
+
+def _envelope(document: DataType) -> StructType:
+    return StructType([StructField("d", document), StructField("end", IntegerType()), StructField(CORRUPT, StringType())])
 
 
 def _plays(events: Column) -> Column:
@@ -72,8 +88,8 @@ def _variant_reason(v: Column) -> Column:
         obj = F.try_variant_get(e, "$", "map<string,variant>")
         return (
             obj.isNull()
-            | F.try_variant_get(e, "$.home", "variant").isNull()
-            | F.try_variant_get(e, "$.visitor", "variant").isNull()
+            | F.try_variant_get(e, "$.home", "map<string,variant>").isNull()
+            | F.try_variant_get(e, "$.visitor", "map<string,variant>").isNull()
             | F.try_variant_get(e, "$.moments", "array<variant>").isNull()
         )
 
@@ -144,17 +160,22 @@ def parse_games(files: DataFrame) -> DataFrame:
     it, which would re-run the JSON parse once per reference.
     """
     keep = [c for c in files.columns if c != "body"]
-    g = F.from_json("body", GAME, _PARSE_OPTIONS)
-    typed_ok = F.col("_g").isNotNull() & F.col(f"_g.{CORRUPT}").isNull()
+    read = F.from_json(_wrapped(F.col("body")), _envelope(GAME), _PARSE_OPTIONS)
+    whole = F.col("_e.d").isNotNull() & F.col(f"_e.{CORRUPT}").isNull() & (F.col("_e.end") == 1)
+    typed_ok = F.coalesce(F.col("_ok"), F.lit(False))
+    variant = F.try_parse_json(_wrapped(F.col("body")))
     parsed = (
-        files.select(*keep, "body", g.alias("_g"))
+        files.select(*keep, "body", read.alias("_e"))
+        .select(*keep, "body", F.col("_e.d").alias("_g"), whole.alias("_ok"))
         .select(
             *keep,
             "body",
             "_g",
+            "_ok",
             _plays(F.col("_g.events")).alias("_plays"),
-            F.when(~typed_ok, F.try_parse_json("body")).alias("_v"),
+            F.when(~typed_ok, variant).alias("_w"),
         )
+        .withColumn("_v", F.when(F.try_variant_get("_w", "$.end", "int") == 1, F.try_variant_get("_w", "$.d", "variant")))
     )
     reason = F.when(
         typed_ok, _typed_reason(F.col("_g"), F.col("_plays"), F.col("body"))
@@ -191,32 +212,28 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 
 def game_headers(files: DataFrame) -> DataFrame:
-    """Every file's header read from a variant parse of its body: path,
-    game_id, game_date_text, plays (the ``events`` list's length, zero
-    allowed) and ``reason``, null when the body is one JSON object with a
-    text ``gameid``, a text ``gamedate`` and an ``events`` list, else the
-    first of these that fails (``not_json``, ``not_object``, ``no_gameid``,
-    ``no_gamedate``, ``no_events``).  A file whose plays have an unexpected
-    shape still reports its header."""
-    v = F.try_parse_json("body")
-
-    def text(path: str) -> Column:
-        return F.when(
-            F.schema_of_variant(F.try_variant_get("_v", path, "variant")) == "STRING",
-            F.try_variant_get("_v", path, "string"),
-        )
-
-    header = files.select("path", v.alias("_v")).select(
-        "path",
-        F.col("_v").isNotNull().alias("_json"),
-        F.try_variant_get("_v", "$", "map<string,variant>").isNotNull().alias("_object"),
-        text("$.gameid").alias("game_id"),
-        text("$.gamedate").alias("game_date_text"),
-        F.size(F.try_variant_get("_v", "$.events", "array<variant>")).alias("_plays"),
+    """Every file's header: path, game_id, game_date_text, plays (the
+    ``events`` list's length, zero allowed) and ``reason``, null when the body
+    is one JSON object with a text ``gameid``, a text ``gamedate`` and an
+    ``events`` list, else the first of these that fails (``not_json``,
+    ``not_object``, ``no_gameid``, ``no_gamedate``, ``no_events``).  A file
+    whose plays have an unexpected shape still reports its header, and a file
+    of any size is read."""
+    read = F.from_json(_wrapped(F.col("body")), _envelope(StringType()), _PARSE_OPTIONS)
+    whole = F.when((F.col("_e.end") == 1) & F.col(f"_e.{CORRUPT}").isNull(), F.coalesce("_e.d", F.lit("null")))
+
+    def text(name: str) -> Column:
+        return F.when(F.schema_of_variant(f"_h.{name}") == "STRING", F.try_variant_get(f"_h.{name}", "$", "string"))
+
+    header = (
+        files.select("path", read.alias("_e"))
+        .select("path", whole.alias("_d"))
+        .select("path", "_d", F.from_json("_d", "gameid variant, gamedate variant, events array<string>").alias("_h"))
+        .select("path", "_d", text("gameid").alias("game_id"), text("gamedate").alias("game_date_text"), F.size("_h.events").alias("_plays"))
     )
     reason = (
-        F.when(~F.col("_json"), "not_json")
-        .when(~F.col("_object"), "not_object")
+        F.when(F.col("_d").isNull(), "not_json")
+        .when(~F.col("_d").startswith("{"), "not_object")
         .when(F.col("game_id").isNull(), "no_gameid")
         .when(F.col("game_date_text").isNull(), "no_gamedate")
         .when(F.coalesce(F.col("_plays"), F.lit(-1)) < 0, "no_events")

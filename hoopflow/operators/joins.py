@@ -21,7 +21,8 @@ def join_tracking_players(location: DataFrame, players: DataFrame) -> DataFrame:
     """Every fact row with the roster details of its player in that game and
     team; the ball and unrostered players keep nulls."""
     roster = (
-        players.select(
+        players.dropDuplicates()
+        .select(
             "game_id",
             F.col("team_id").try_cast("bigint").alias("team_id"),
             "player_id",
@@ -30,7 +31,6 @@ def join_tracking_players(location: DataFrame, players: DataFrame) -> DataFrame:
             "jersey_number",
             "position",
         )
-        .dropDuplicates()
     )
     return location.join(roster, ["game_id", "team_id", "player_id"], "left").select(
         *LOCATION.names, "last_name", "first_name", "jersey_number", "position"

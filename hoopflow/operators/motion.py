@@ -197,7 +197,7 @@ def ball_holders(fr: DataFrame) -> DataFrame:
     player id.  Columns: game_id, period, game_clock, team_id, player_id."""
 
     def holder(ents: Column) -> Column:
-        ball = F.get(F.filter(ents, lambda e: e["player_id"] == BALL), 0)
+        ball = F.array_min(F.filter(ents, lambda e: e["player_id"] == BALL))
         near = F.transform(
             F.filter(ents, lambda e: e["player_id"] != BALL),
             lambda e: F.struct(
@@ -557,10 +557,13 @@ def player_role_clusters(location: DataFrame, k: int = 3, seed: int = 7, max_rou
         ).collect()
         means = {r["cluster"]: (r["cx"], r["cy"]) for r in stats}
         new = [means.get(i, centres[i]) for i in range(len(centres))]
-        if new == centres and len(means) == len(centres):
+        moved = max(abs(a - b) for was, now in zip(centres, new) for a, b in zip(was, now))
+        if moved < 1e-9 and len(means) == len(centres):  # sums differ a little with the order of their rows
             break
         centres = new
         assigned = points.withColumn("cluster", _nearest(centres))
+    else:
+        raise RuntimeError(f"players still change clusters after {max_rounds} rounds")
     order = sorted(range(len(centres)), key=lambda i: centres[i])
     relabel = F.create_map(*[x for new_i, old in enumerate(order) for x in (F.lit(old), F.lit(new_i))])
     return assigned.select(

@@ -65,13 +65,8 @@ def replace_games_parquet(df: DataFrame, path: str, name: str) -> None:
     """Replace, in the dataset at ``path`` laid out in ``game_id=...``
     folders, the folders of the games ``df`` holds by ``df``'s rows.  Other
     games' folders are left untouched (dynamic partition overwrite)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        conform(df, name).write.mode("overwrite").partitionBy("game_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = conform(df, name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("game_id").parquet(path)
 
 
 def _text_types(url: str, name: str, widths: dict[str, int] | None) -> str | None:

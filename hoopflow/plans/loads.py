@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoopflow.functions.scalars import archive_name, sha256_hex
+from hoopflow.functions.scalars import archive_name, sha256_hex, stripped
 from hoopflow.operators import dimensions, games, sinks, stored, tracking
 from hoopflow.plans.ingest import VALID_FILES_CTE
 from hoopflow.schemas import TEAMS, VARCHAR_WIDTHS
@@ -87,7 +87,7 @@ def ledger_rows(parsed: DataFrame, manifest: DataFrame | None = None) -> DataFra
     )
     if manifest is not None:
         links = (
-            manifest.select(F.trim("url").alias("url"))
+            manifest.select(stripped("url").alias("url"))
             .filter(F.col("url") != "")
             .select("url", archive_name(F.col("url")).alias("archive"))
             .groupBy("archive")
@@ -158,10 +158,10 @@ def newest_per_game(df: DataFrame) -> DataFrame:
 
 def changed_files(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Valid parsed files whose path and content hash match no ledger row
-    (new paths included), one per game: the newest."""
+    (new paths included)."""
     pairs = ledger.select("path", "content_sha256").distinct()
     valid = parsed.filter(F.col("reason").isNull())
-    return newest_per_game(valid.join(pairs, ["path", "content_sha256"], "left_anti"))
+    return valid.join(pairs, ["path", "content_sha256"], "left_anti")
 
 
 def reload_changed_into(
@@ -177,13 +177,19 @@ def reload_changed_into(
     content was already loaded add nothing, so a second run changes
     nothing.  Returns the ledger rows written."""
     ledger = spark.read.parquet(os.path.join(store, "ingest_log"))
+    # Changed files that a newer one of their game has overtaken are remembered, so no later run takes them for news.
+    overtaken = os.path.join(store, "overtaken_files")
+    spark.createDataFrame([], "path string, content_sha256 string").write.mode("append").parquet(overtaken)
+    seen = ledger.select("path", "content_sha256").unionByName(spark.read.schema("path string, content_sha256 string").parquet(overtaken))
     parsed = staged_parse(files, "reload-parse")
     games.quarantined(parsed).write.parquet(run_folder(spark, "reload-quarantine"))
-    chosen = stage(changed_files(parsed, ledger), "reload-chosen")
+    changed = stage(changed_files(parsed, seen), "reload-changed")
+    chosen = stage(newest_per_game(changed), "reload-chosen")
     for name, df in load_outputs(chosen).items():
         sinks.replace_games_parquet(df, os.path.join(store, name), name)
     rows = ledger_rows(chosen, manifest)
     rows.write.mode("append").parquet(os.path.join(store, "ingest_log"))
+    changed.join(chosen, ["path", "content_sha256"], "left_anti").select("path", "content_sha256").write.mode("append").parquet(overtaken)
     return rows
 
 
@@ -327,10 +333,11 @@ def dedupe_dimensions_in(spark: SparkSession, store: str) -> dict[str, DataFrame
             rows.groupBy(*rows.columns)
             .agg(F.count(F.lit(1)).alias("_n"))
             .filter("_n > 1")
-            .select("game_id")
+            .select(F.col("game_id").alias("_game"))
             .distinct()
         )
-        fixed = stage(stored.dedupe_rows(rows.join(repeated, "game_id", "left_semi")), f"dedupe-{name}")
+        same = rows["game_id"].eqNullSafe(repeated["_game"])
+        fixed = stage(stored.dedupe_rows(rows.join(repeated, same, "left_semi")), f"dedupe-{name}")
         sinks.replace_games_parquet(fixed, path, name)
         out[name] = fixed
     return out

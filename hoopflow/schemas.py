@@ -83,17 +83,21 @@ VARCHAR_WIDTHS = {
     },
 }
 
-# A side of a play.  Players are objects whose key names vary between feeds,
-# so they are read as ordered maps and their values taken by position.
+# A side of a play.  Players stay JSON text until a roster is wanted, so that
+# an odd list of players cannot reject its game.
 _SIDE = StructType(
     [
         StructField("name", StringType()),
         StructField("teamid", StringType()),
         StructField("abbreviation", StringType()),
-        StructField("players", ArrayType(MapType(StringType(), StringType()))),
+        StructField("players", StringType()),
     ]
 )
 
+# Players are objects whose key names vary between feeds, so they are read as
+# ordered maps and their values taken by position.
+PLAYER_ENTRIES = ArrayType(MapType(StringType(), StringType()))
+
 # A moment mixes numbers, null and a nested entity list, so its items are
 # read as text; the entity list comes back as JSON text and is parsed again.
 _PLAY = StructType(
@@ -112,7 +116,6 @@ GAME = StructType(
         StructField("gameid", StringType()),
         StructField("gamedate", StringType()),
         StructField("events", ArrayType(_PLAY)),
-        StructField(CORRUPT, StringType()),
     ]
 )
 

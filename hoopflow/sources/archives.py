@@ -13,9 +13,9 @@ from hoopflow.functions.scalars import archive_name
 def scan_archives(spark: SparkSession, raw: str) -> DataFrame:
     """The files lying directly in ``raw`` whose name ends in ``.7z``
     (case-sensitive): ``archive`` (file name) and ``bytes`` (size).
-    Subfolders are not searched: the path glob matches direct children only.
+    Subfolders are not searched, and a folder without archives gives no rows.
     Only file metadata is read, not the archives' content."""
-    files = spark.read.format("binaryFile").load(raw.rstrip("/") + "/*.7z")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.7z").load(raw)
     return files.select(
         F.substring_index(F.col("path"), "/", -1).alias("archive"),
         F.col("length").cast("long").alias("bytes"),
@@ -61,7 +61,7 @@ def expand_archives(spark: SparkSession, raw: str, batch_bytes: int = 64 << 20)
     each task decodes its archives one folder at a time in Python
     (``mapInPandas``).  An archive cannot be split, so one archive is
     decoded by one task: a game's archive is tens of megabytes."""
-    files = spark.read.format("binaryFile").load(raw.rstrip("/") + "/*.7z")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.7z").load(raw)
     archives = files.select(F.substring_index(F.col("path"), "/", -1).alias("archive"), "content")
     members = archives.mapInPandas(_expand(batch_bytes), "archive string, member string, body binary")
     return members.select("archive", "member", F.col("body").cast("string").alias("body"))

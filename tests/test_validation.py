@@ -147,3 +147,33 @@ def test_headers_name_what_they_lack(spark):
     assert rows["c.json"]["reason"] == "no_gameid"
     assert rows["d.json"]["reason"] == "not_object"
     assert rows["e.json"]["reason"] == "not_json"
+
+
+def _reason(spark, body):
+    return games.parse_games(_files(spark, [("g.json", body)])).first()["reason"]
+
+
+def test_only_one_complete_json_value_is_valid(spark):
+    good = json.dumps(GOOD)
+    broken = [good + " junk", good + good, good.replace('"', "'"), good.replace("720.0", "NaN"), good + "}", ""]
+    files = _files(spark, [(f"{i}.json", body) for i, body in enumerate(broken)])
+    assert [r["reason"] for r in games.parse_games(files).collect()] == ["not_json"] * len(broken)
+    assert [r["reason"] for r in games.game_headers(files).collect()] == ["not_json"] * len(broken)
+    assert _reason(spark, f" {good}\n") is None
+
+
+def test_odd_players_do_not_reject_a_game(spark):
+    odd = _play("1", [_moment(720.0, ENTS)], home_players=[["Lee", "Al", 3]])
+    parsed = games.parse_games(_files(spark, [("g.json", json.dumps({**GOOD, "events": [odd]}))]))
+    assert parsed.first()["reason"] is None
+    assert dimensions.distinct_players(games.valid_games(parsed)).count() == 1  # the visitors' only
+
+
+def test_a_side_given_as_text_is_a_bad_play(spark):
+    assert _reason(spark, json.dumps({**GOOD, "events": [{**GOOD["events"][0], "home": "Hawks"}]})) == "bad_play"
+
+
+def test_whole_numbers_may_have_a_point(spark):
+    doc = json.dumps({**GOOD, "events": [_play("1", [_moment(720.0, [[101.0, 1.0, 1.5, 2.5, 0], [101.5, 2, 0, 0, 0]])])]})
+    rows = tracking.tracking_points(games.valid_games(games.parse_games(_files(spark, [("g.json", doc)])))).collect()
+    assert {(r["team_id"], r["player_id"]) for r in rows} == {(101, 1), (None, 2)}
