@@ -15,6 +15,7 @@ CLASSES = (("0123456789", "0"), ("abcdef", "a"), ("ghijklmnopqrstuvwxyz", "g"),
 CLASS = {char: name for chars, name in CLASSES for char in chars}
 SIZE = {name: len(chars) for chars, name in CLASSES}
 END = ""
+PRIOR = 20
 
 
 class Automaton:
@@ -86,7 +87,9 @@ class Automaton:
 
     def log_likelihood(self, text: str) -> float:
         """Natural logarithm of the probability that the automaton writes
-        ``text``. Moves that no example took count as half a one."""
+        ``text``. Every state also allows any of 64 characters with the
+        weight of ``PRIOR`` examples, so one that few examples reached does
+        not repeat them by heart."""
         state: int | None = 0
         total = 0.0
         for char in [*text, END]:
@@ -95,6 +98,7 @@ class Automaton:
                 total += math.log(1e-3 / 64)
                 continue
             counts = self.counts[state]
-            total += math.log((counts[symbol] or 0.5) / (counts.total() + 1) / SIZE.get(symbol, 1))
+            size = SIZE.get(symbol, 1)
+            total += math.log((counts[symbol] / size + PRIOR / 64) / (counts.total() + PRIOR))
             state = self.moves[state].get(symbol)
         return total
