@@ -26,7 +26,8 @@ from hoopflow.sources.landing import current_game_files
 from hoopflow.sources.stored import read_stored
 
 # Session settings naming the database the loads write to.  Without them a
-# database private to this process (embedded Derby, in memory) is used.
+# local session uses a database private to its process (embedded Derby, in
+# memory); on a cluster each executor would fill its own, so a URL is required.
 JDBC_URL_CONF = "spark.hoopflow.jdbc.url"
 JDBC_DRIVER_CONF = "spark.hoopflow.jdbc.driver"
 JDBC_USER_CONF = "spark.hoopflow.jdbc.user"
@@ -40,6 +41,8 @@ def jdbc_target(spark: SparkSession) -> tuple[str, dict[str, str]]:
     url = spark.conf.get(JDBC_URL_CONF, None)
     props: dict[str, str] = {}
     if not url:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(f"set {JDBC_URL_CONF} to the database that the executors share")
         url = f"jdbc:derby:memory:hoopflow_{uuid.uuid4().hex};create=true"
         props["driver"] = _DERBY_DRIVER
     driver = spark.conf.get(JDBC_DRIVER_CONF, None)
@@ -134,19 +137,32 @@ def write_loads(
     return report
 
 
+def load_into(
+    files: DataFrame,
+    store: str,
+    database: tuple[str, dict[str, str]] | None = None,
+    manifest: DataFrame | None = None,
+) -> DataFrame:
+    """Append the games of ``files`` (current game files) to the store at
+    ``store`` and, with ``database`` (URL and properties), to its tables.
+    The store holds the three stored tables, the ``quarantine`` of invalid
+    files with reason and body, the ``ingest_log`` and a ``width_report`` per
+    load, written before the database is.  Every file is parsed once.
+    Returns the parsed files, once all of them are stored."""
+    parsed = staged_parse(files, "load-parse")
+    games.quarantined(parsed).write.mode("append").parquet(os.path.join(store, "quarantine"))
+    write_loads(load_outputs(parsed), store, database, os.path.join(store, "width_report", f"load={uuid.uuid4().hex}"))
+    ledger_rows(parsed, manifest).write.mode("append").parquet(os.path.join(store, "ingest_log"))
+    return parsed
+
+
 def load_games(spark: SparkSession, root: str) -> DataFrame:
-    """Load every current game file of the landing table under ``root`` into
-    fresh Parquet datasets and the session's database, in one run: invalid
-    files are quarantined with their reason and body, widths are checked
-    before the database write, and every file is parsed once.  Returns the
-    fact rows this run appended."""
-    out = run_folder(spark, "load-games")
-    files = current_game_files(table(spark, root, "game_files"))
-    parsed = staged_parse(files, "load-games-parse")
-    games.quarantined(parsed).write.parquet(os.path.join(out, "quarantine"))
-    write_loads(load_outputs(parsed), os.path.join(out, "tables"), jdbc_target(spark), os.path.join(out, "width_report"))
-    ledger_rows(parsed, table(spark, root, "url_manifest")).write.parquet(os.path.join(out, "ingest_log"))
-    return read_stored(spark, os.path.join(out, "tables", "location_data"), "location_data")
+    """Load every current game file of the landing table under ``root`` into a
+    fresh store and the session's database, in one run (see :func:`load_into`).
+    Returns the fact rows this run appended."""
+    store = run_folder(spark, "load-games")
+    load_into(current_game_files(table(spark, root, "game_files")), store, jdbc_target(spark), table(spark, root, "url_manifest"))
+    return read_stored(spark, os.path.join(store, "location_data"), "location_data")
 
 
 def newest_per_game(df: DataFrame) -> DataFrame:
@@ -216,7 +232,8 @@ def upsert_team_data(spark: SparkSession, root: str) -> DataFrame:
 
 def _move_files(archive: str):
     """A ``mapInPandas`` function moving each ``uri`` to ``archive/<path>``
-    with the file system the URI names (local, HDFS, S3, ...)."""
+    with the file system the URI names (local, HDFS, S3, ...).  A task that
+    runs again takes files it has already moved as done."""
 
     def move(batches):
         import pandas as pd
@@ -232,31 +249,26 @@ def _move_files(archive: str):
                 target = archive.rstrip("/") + "/" + rel
                 _, dst = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
                 filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-                filesystem.move(src, dst)
+                here, there = filesystem.get_file_info([src, dst])
+                if here.type != pafs.FileType.NotFound or there.type == pafs.FileType.NotFound:
+                    filesystem.move(src, dst)
                 done.append(rel)
             yield pd.DataFrame({"path": done, "moved": [True] * len(done)})
 
     return move
 
 
-def load_and_retire(spark: SparkSession, landing: str, archive: str) -> DataFrame:
-    """Load the game files lying under ``landing`` (as :func:`load_games`
-    does, into fresh datasets under the checkpoint folder) and, only after
-    that load has committed, move every valid game file to ``archive`` at
-    the same relative path.  Invalid files and other members stay.  A
-    failure before the commit moves nothing.  Returns the moved paths."""
-    files = landing_folder(spark, landing)
-    current = current_game_files(files)
-    parsed = staged_parse(current, "retire-parse")
-    out = run_folder(spark, "retire-load")
-    games.quarantined(parsed).write.parquet(os.path.join(out, "quarantine"))
-    write_loads(load_outputs(parsed), os.path.join(out, "tables"), None, os.path.join(out, "width_report"))
-    # The load has committed: its files are written.  Now take the inputs away.
-    moved_path = os.path.join(out, "moved")
-    parsed.filter(F.col("reason").isNull()).select("uri", "path").mapInPandas(
-        _move_files(archive), "path string, moved boolean"
-    ).write.parquet(moved_path)
-    return spark.read.parquet(moved_path)
+def load_and_retire(
+    spark: SparkSession, landing: str, archive: str, store: str, database: tuple[str, dict[str, str]] | None = None
+) -> DataFrame:
+    """Load the game files lying under ``landing`` into ``store`` and
+    ``database`` (see :func:`load_into`) and, only after both hold their
+    rows, move every valid game file to ``archive`` at the same relative
+    path.  Invalid files and other members stay.  A failure before that
+    moves nothing.  Returns the moved paths."""
+    parsed = load_into(current_game_files(landing_folder(spark, landing)), store, database)
+    moved = parsed.filter(F.col("reason").isNull()).select("uri", "path")
+    return stage(moved.mapInPandas(_move_files(archive), "path string, moved boolean"), "retired-files")
 
 
 # Reference SQL (DuckDB dialect, the tables registered as views under their

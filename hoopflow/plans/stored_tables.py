@@ -34,6 +34,16 @@ def preview_table(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
     return _fact(spark, root).limit(rows)
 
 
+def preview_players_data(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
+    """Any ten rows of the stored roster table, unchanged."""
+    return _players(spark, root).limit(rows)
+
+
+def preview_team_data(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
+    """Any ten rows of the stored team table, unchanged."""
+    return _teams(spark, root).limit(rows)
+
+
 def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
     """The stored fact read with its declared schema."""
     return read_stored(spark, f"{root.rstrip('/')}/location_data.parquet", "location_data")

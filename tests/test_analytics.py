@@ -110,11 +110,19 @@ def test_role_clusters_keep_the_k_means_laws(spark, folder):
     assert np.all(dist[np.arange(len(lab)), lab] <= dist.min(axis=1) + 1e-9)
 
 
-def test_preview_rows_come_from_the_table(spark):
+@pytest.mark.parametrize(
+    "preview, name",
+    [
+        (stored_tables.preview_table, "location_data"),
+        (stored_tables.preview_players_data, "players_data"),
+        (stored_tables.preview_team_data, "team_data"),
+    ],
+)
+def test_preview_rows_come_from_the_table(spark, preview, name):
     root = data_dir("sf0.01")
-    rows = stored_tables.preview_table(spark, root).collect()
-    assert len(rows) == 10
-    table = Counter(tuple(r) for r in spark.read.parquet(f"{root}/location_data.parquet").collect())
+    rows = preview(spark, root).collect()
+    table = Counter(tuple(r) for r in spark.read.parquet(f"{root}/{name}.parquet").collect())
+    assert len(rows) == min(10, table.total())
     for row, n in Counter(tuple(r) for r in rows).items():
         assert table[row] >= n
 
