@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopflow.llm import exact_dedup, mixing, packing, simhash, toxicity
-from hoopflow.llm.corpus import keep_rows
+from hoopflow.llm.corpus import by_row, keep_rows, number_rows
 from hoopflow.llm.encoding import vocabulary
 from hoopflow.session import stage, table
 
@@ -22,20 +22,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id."""
-    return keep_rows(docs, exact_dedup.exact_copies(docs).where("kept"))
+    rows = number_rows(docs)
+    return keep_rows(rows, exact_dedup.exact_copies(by_row(rows)).where("kept").withColumnRenamed("doc_id", "row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    return keep_rows(docs, simhash.near_copies(docs).where("doc_id = component_id"))
+    rows = number_rows(docs)
+    return keep_rows(rows, simhash.near_copies(by_row(rows)).where("doc_id = component_id").withColumnRenamed("doc_id", "row_key"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat documents so that languages reach their shares; none is dropped."""
-    labels = docs.select("doc_id", F.col("lang").alias("domain"))
-    copies = mixing.mix(docs, labels, mixing.LANGUAGE_SHARES).select("doc_id", F.greatest("copies", F.lit(1)).cast("int").alias("copies"))
-    times = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id")
-    return docs.join(times, "doc_id").select(*docs.columns)
+    rows = number_rows(docs)
+    labels = rows.select("doc_id", F.col("lang").alias("domain"))
+    copies = mixing.mix(rows, labels, mixing.LANGUAGE_SHARES, key="row_key").select("row_key", F.greatest("copies", F.lit(1)).cast("int").alias("copies"))
+    times = copies.select("row_key", F.explode(F.sequence(F.lit(1), "copies"))).select("row_key")
+    return rows.join(times, "row_key").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

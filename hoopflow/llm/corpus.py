@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopflow.session import table
+from hoopflow.session import stage, table
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -43,6 +43,18 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[str]:
         yield value.as_py() or ""
 
 
-def keep_rows(docs: DataFrame, keep: DataFrame) -> DataFrame:
-    """Rows of ``docs``, with all their columns, whose id is in ``keep``."""
-    return docs.join(keep.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a number of its own for every row, whether or
+    not the row has an id or shares it. The rows are stored with it, so each
+    later read finds the same row under a key."""
+    return stage(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """The texts of numbered ``rows`` with the row's key in place of its id."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def keep_rows(rows: DataFrame, keep: DataFrame) -> DataFrame:
+    """Numbered ``rows``, without their key, whose key is in ``keep``."""
+    return rows.join(keep.select("row_key"), "row_key", "left_semi").drop("row_key")
