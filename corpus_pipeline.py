@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopflow.llm import exact_dedup, mixing, packing, simhash, toxicity
-from hoopflow.llm.corpus import by_row, keep_rows, number_rows
+from hoopflow.llm.corpus import by_row, keep_one, number_rows
 from hoopflow.llm.encoding import vocabulary
 from hoopflow.session import stage, table
 
@@ -23,13 +23,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id."""
     rows = number_rows(docs)
-    return keep_rows(rows, exact_dedup.exact_copies(by_row(rows)).where("kept").withColumnRenamed("doc_id", "row_key"))
+    return keep_one(rows, exact_dedup.exact_copies(by_row(rows)).selectExpr("doc_id AS row_key", "keep_id AS group"), largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
     rows = number_rows(docs)
-    return keep_rows(rows, simhash.near_copies(by_row(rows)).where("doc_id = component_id").withColumnRenamed("doc_id", "row_key"))
+    return keep_one(rows, simhash.near_copies(by_row(rows)).selectExpr("doc_id AS row_key", "component_id AS group"), largest=False)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -55,6 +55,15 @@ def by_row(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("row_key").alias("doc_id"), "text")
 
 
-def keep_rows(rows: DataFrame, keep: DataFrame) -> DataFrame:
-    """Numbered ``rows``, without their key, whose key is in ``keep``."""
-    return rows.join(keep.select("row_key"), "row_key", "left_semi").drop("row_key")
+def keep_one(rows: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """Exactly one of the numbered ``rows``, without its key, for each ``group``
+    in ``groups`` (columns ``row_key`` and ``group``): the one with the largest
+    or the smallest id, and among equal ids the one with the largest or the
+    smallest key. Rows without an id stay only where no other of the group has one."""
+    members = groups.join(rows.select("row_key", "doc_id"), "row_key")
+    if largest:
+        best = F.max(F.struct("doc_id", "row_key"))  # null sorts before all ids
+    else:
+        best = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row_key"))
+    keep = members.groupBy("group").agg(best.alias("best")).select("best.row_key")
+    return rows.join(keep, "row_key", "left_semi").drop("row_key")
