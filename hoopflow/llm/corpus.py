@@ -4,6 +4,7 @@ reading of text columns inside Arrow tasks."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,18 +24,28 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` (doc_id, text, label) training rows, in the order
-    of a hash of their ids so that any size gives an even sample. Held-out
-    documents and null labels take no part. The chosen ids are few enough
-    to broadcast: ``max_rows`` bounds them."""
-    chosen = (
+def _chosen(labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    return (
         labels.select(F.col("doc_id"), F.col(label).alias("label"))
         .where(F.col("label").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(max_rows)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` (doc_id, text, label) training rows, in the order
+    of a hash of their ids so that any size gives an even sample. Held-out
+    documents and null labels take no part. The chosen ids are few enough
+    to broadcast: ``max_rows`` bounds them."""
+    return docs.select("doc_id", "text").join(F.broadcast(_chosen(labels, label, max_rows)), "doc_id")
+
+
+def sample_each(docs: DataFrame, labels: DataFrame, label: str, values: list[str], max_rows: int) -> DataFrame:
+    """Like ``sample_labelled``, with at most ``max_rows`` rows for each of the
+    labels ``values``, so that a rare label isn't crowded out by a common one."""
+    chosen = [_chosen(labels.where(F.col(label) == value), label, max_rows) for value in values]
+    return docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.unionByName, chosen)), "doc_id")
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[str]:
