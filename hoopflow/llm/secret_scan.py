@@ -8,11 +8,14 @@ secret where a credential format explains it far better than ordinary text.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,23 +67,33 @@ class Formats:
         return max(one.log_likelihood(value) for one in self.kinds.values()) - self.ordinary.log_likelihood(value) >= self.least
 
 
-def learn_formats(docs: DataFrame, max_docs: int = 20_000, max_values: int = 2_000) -> Formats:
-    """Infer the formats from the strings in at most ``max_docs`` documents,
-    taken in the order of a hash of their ids: up to ``max_values`` distinct
-    examples of each kind reach the driver. Kinds with fewer than 20 examples
-    have no automaton."""
+def _first(values: set[str], most: int) -> set[str]:
+    """The ``most`` values that come first in the order of Spark's
+    ``xxhash64``, which has seed 42 and is signed."""
+    return set(heapq.nsmallest(most, values, key=lambda value: (xxhash.xxh64_intdigest(value, 42) ^ 1 << 63, value)))
+
+
+def learn_formats(docs: DataFrame, max_values: int = 2_000) -> Formats:
+    """Infer the formats from the strings in all documents: up to
+    ``max_values`` distinct examples of each kind, the first in the order of a
+    hash, reach the driver. Each task passes on no more than could be among
+    them. Kinds with fewer than 20 distinct examples have no automaton."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, set[str]] = defaultdict(set)
         for batch in batches:
-            found = set()
             for text in texts(batch):
                 stated = stated_spans(text)
-                found |= {(kind, value) for _, _, kind, value in stated} | {("ordinary", m[0]) for m in candidates(text, stated)}
-            yield pa.RecordBatch.from_pylist([{"kind": kind, "value": value} for kind, value in found], pa.schema([("kind", pa.string()), ("value", pa.string())]))
-
-    chosen = docs.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id").mapInArrow(read, "kind string, value string").distinct()
-    found = stage(found, "credential-examples")
+                for _, _, kind, value in stated:
+                    found[kind].add(value)
+                found["ordinary"].update(m[0] for m in candidates(text, stated))
+                for kind, values in found.items():
+                    if len(values) > 8 * max_values:
+                        found[kind] = _first(values, max_values)
+        rows = [{"kind": kind, "value": value} for kind, values in found.items() for value in _first(values, max_values)]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("kind", pa.string()), ("value", pa.string())]))
+
+    found = stage(docs.select("doc_id", "text").mapInArrow(read, "kind string, value string").distinct(), "credential-examples")
     values: dict[str, list[str]] = {}
     for kind in ("assign", "access", "hex", "ordinary"):
         rows = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_values)
