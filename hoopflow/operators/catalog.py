@@ -3,8 +3,11 @@ documents' nested structure."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from hoopflow.operators.sinks import JDBC_TABLES
 from hoopflow.schemas import STORED, VARCHAR_WIDTHS
@@ -43,9 +46,9 @@ def _split_fields(body: str) -> list[str]:
     """Split ``a: T, b: U`` at top-level commas."""
     parts, depth, start = [], 0, 0
     for i, ch in enumerate(body):
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         elif ch == "," and depth == 0:
             parts.append(body[start:i].strip())
@@ -69,13 +72,36 @@ def type_paths(type_text: str, path: str = "$") -> list[tuple[str, str]]:
     return [(path, type_text)]
 
 
+def _document_parts(files: DataFrame, members: list[str]) -> DataFrame:
+    """The JSON bodies of ``files`` as variants ``v``: whole where a variant can
+    hold them, else one with the top-level ``members`` besides ``events`` and
+    one for each event, every part under its own path in the document."""
+    whole = F.try_parse_json("body")
+    large = files.where(whole.isNull() & F.json_object_keys("body").isNotNull())
+    parts = [files.select(whole.alias("v"))]
+    others = [name for name in members if name != "events"]
+    if others:
+        head = StructType([StructField(name, VariantType()) for name in others])
+        parts.append(large.select(F.to_variant_object(F.from_json("body", head)).alias("v")))
+    events = large.select(F.from_json("body", "events array<variant>")["events"].alias("events"))
+    parts.append(events.select(F.explode("events").alias("event")).select(F.to_variant_object(F.struct(F.array("event").alias("events"))).alias("v")))
+    return reduce(DataFrame.unionAll, parts)
+
+
 def discover_schema(files: DataFrame) -> DataFrame:
     """The nested structure of the JSON bodies of ``files``: one row per
     path (``$.events[*].moments[*]`` style) with the merged type found
     there.  The per-document types are merged by one distributed aggregate
     (partial merges per task); only the merged type name, one short string,
-    reaches the driver to be flattened."""
-    merged = files.select(F.schema_of_variant_agg(F.try_parse_json("body")).alias("t")).first()["t"]
+    reaches the driver to be flattened.  Documents that one variant
+    can't hold, such as very large ones, are read event by event."""
+    whole = F.try_parse_json("body")
+    found = files.select(whole.alias("v"), F.when(whole.isNull(), F.json_object_keys("body")).alias("members")).agg(
+        F.schema_of_variant_agg("v").alias("t"), F.array_distinct(F.flatten(F.collect_set("members"))).alias("members")
+    ).first()
+    merged = found["t"]
+    if found["members"]:
+        merged = _document_parts(files, found["members"]).select(F.schema_of_variant_agg("v").alias("t")).first()["t"]
     spark = files.sparkSession
     rows = type_paths(merged) if merged else []
     return spark.createDataFrame(rows, "path string, type string")

@@ -57,3 +57,13 @@ def test_discover_schema_merges_documents(spark):
     assert got["$.events[*].home.players[*].lastname"] == "STRING"
     assert got["$.events[*].home.players[*].last_name"] == "STRING"
     assert got["$.gamedate"] == "STRING"
+
+
+def test_discover_schema_reads_documents_that_one_variant_cannot_hold(spark):
+    # A made-up document: the repeated key keeps it, like a very large one, from being one variant.
+    body = '{"gameid":"1","gameid":"1","extra":{"x":1.5,"y":1},"events":[{"pad":"x"},{"last":true}]}'
+    files = spark.createDataFrame([(body,), ('{"gameid":"2"}',)], "body string")
+    assert {tuple(r) for r in discover_schema(files).collect()} == {
+        ("$", "OBJECT"), ("$.gameid", "STRING"), ("$.extra", "OBJECT"), ("$.extra.x", "DECIMAL(2,1)"), ("$.extra.y", "BIGINT"),
+        ("$.events", "ARRAY"), ("$.events[*]", "OBJECT"), ("$.events[*].pad", "STRING"), ("$.events[*].last", "BOOLEAN"),
+    }
