@@ -24,13 +24,13 @@ class Automaton:
     symbol ends a string. Symbols are character classes; other characters
     stand for themselves."""
 
-    def __init__(self, examples: Iterable[str], confidence: float = 0.01, depth: int = 64):
+    def __init__(self, examples: Iterable[str], confidence: float = 0.01):
         self.moves: list[dict[str, int]] = [{}]
         self.counts: list[Counter[str]] = [Counter()]
         self.limit = math.sqrt(0.5 * math.log(2 / confidence))
         for example in examples:
             state = 0
-            for char in example[:depth]:
+            for char in example:
                 symbol = CLASS.get(char, char)
                 self.counts[state][symbol] += 1
                 if symbol not in self.moves[state]:

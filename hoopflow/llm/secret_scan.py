@@ -27,7 +27,9 @@ KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 6  # characters of the shortest credential that a stated pattern finds
+# An equals sign ends a name or pads a value; it is never inside one.
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}(?:={{1,2}}(?![A-Za-z0-9+/_=-]))?")
 Span = tuple[int, int, str, str]  # start, end, kind, the credential itself
 
 
@@ -37,7 +39,7 @@ def stated_spans(text: str) -> list[Span]:
     or more and runs of 24 or more hex digits."""
     found: list[Span] = []
     if "=" in text or ":" in text:
-        found += [(m.start(), m.end(), "assign", m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found += [(m.start(), m.end(), "assign", m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= SHORTEST]
     if "AKIA" in text:
         found += [(m.start(), m.end(), "access", m[0]) for m in ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex", m[0]) for m in HEX.finditer(text)]
@@ -45,9 +47,14 @@ def stated_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, taken: list[Span]) -> Iterator[re.Match[str]]:
-    """Long strings that could be credentials and lie outside ``taken``."""
+    """Strings that could be credentials and lie outside ``taken``, which is
+    sorted by start."""
+    passed = busy = 0
     for match in CANDIDATE.finditer(text):
-        if not any(start < match.end() and match.start() < end for start, end, *_ in taken):
+        while passed < len(taken) and taken[passed][0] < match.end():
+            busy = max(busy, taken[passed][1])
+            passed += 1
+        if busy <= match.start():
             yield match
 
 
