@@ -12,8 +12,12 @@ a table the loads create is sized to hold them.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from hoopflow.schemas import STORED, VARCHAR_WIDTHS
 
@@ -61,12 +65,63 @@ def append_parquet(df: DataFrame, path: str, name: str, by_game: bool = False) -
     writer.parquet(path)
 
 
-def replace_games_parquet(df: DataFrame, path: str, name: str) -> None:
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the folder ``path``, unless an earlier call has finished
+    doing so, and read it back.  What a call that broke off left there is
+    overwritten."""
+    spark = df.sparkSession
+    if not _exists(spark, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def append_files_once(df: DataFrame, path: str, work: str, load: str) -> DataFrame:
+    """Append ``df`` to the dataset at ``path`` as part of the load named
+    ``load``, and read these rows back.  The files are written to the folder
+    ``work`` and, once all are there, renamed into the dataset, as Spark's own
+    commits do.  Their names begin with the load's, so a call that follows one
+    which broke off renames only what is left, and further calls add nothing."""
+    if not re.fullmatch(r"[A-Za-z0-9-]+", load):
+        raise ValueError(f"a load is named by letters, digits and hyphens, not {load!r}")
+    spark = df.sparkSession
+    write_once(df, work)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = folder(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder(path))
+    for status in files.listStatus(folder(work)):
+        name = status.getPath().getName()
+        if name.startswith("part-") and not files.rename(status.getPath(), folder(f"{path}/{load}_{name}")):
+            raise OSError(f"can't move {name} from {work} to {path}")
+    return spark.read.schema(df.schema).option("pathGlobFilter", f"{load}_*").parquet(path)
+
+
+def replace_games_parquet(df: DataFrame, path: str, name: str, games: DataFrame | None = None) -> None:
     """Replace, in the dataset at ``path`` laid out in ``game_id=...``
-    folders, the folders of the games ``df`` holds by ``df``'s rows.  Other
-    games' folders are left untouched (dynamic partition overwrite)."""
-    writer = conform(df, name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    folders, the folders of the games ``df`` holds by ``df``'s rows.  Games in
+    ``games`` (column ``game_id``) that have no rows in ``df`` lose their old
+    ones: an empty file takes their place.  Other games' folders are left
+    untouched (dynamic partition overwrite)."""
+    rows = conform(df, name)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("game_id").parquet(path)
+    if games is None:
+        return
+    spark = df.sparkSession
+    emptied = games.select("game_id").distinct().join(df.select("game_id"), "game_id", "left_anti")
+    try:
+        held = spark.read.schema(STORED[name]).parquet(path)
+    except AnalysisException as missing:  # nothing is stored yet
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return
+    folders = held.select("game_id", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).join(emptied, "game_id", "left_semi").distinct()
+    for row in folders.toLocalIterator():  # games that stay but lost every row of a table: rarely any
+        rows.drop("game_id").limit(0).write.mode("overwrite").parquet(unquote(row.folder))
 
 
 def _text_types(url: str, name: str, widths: dict[str, int] | None) -> str | None:
@@ -87,9 +142,10 @@ def append_jdbc(
     batchsize: int = 10_000,
     partitions: int | None = None,
     widths: dict[str, int] | None = None,
+    table: str | None = None,
 ) -> None:
-    """Append rows of stored table ``name`` to its database table without
-    reading the table.  Each partition inserts in batches of ``batchsize``
+    """Append rows of stored table ``name`` to its database table, or to
+    ``table``, without reading the table.  Each partition inserts in batches of ``batchsize``
     in its own transaction; ``partitions`` caps the number of concurrent
     connections.  A missing table is created with the database widths, or
     ``widths`` where given."""
@@ -99,7 +155,7 @@ def append_jdbc(
         writer = writer.option("createTableColumnTypes", types)
     if partitions:
         writer = writer.option("numPartitions", partitions)
-    writer.jdbc(url, JDBC_TABLES[name], properties=properties)
+    writer.jdbc(url, table or JDBC_TABLES[name], properties=properties)
 
 
 def overwrite_jdbc(

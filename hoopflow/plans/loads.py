@@ -13,16 +13,18 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopflow.functions.scalars import archive_name, sha256_hex, stripped
 from hoopflow.operators import dimensions, games, sinks, stored, tracking
+from hoopflow.operators.database import Target, append_once, differences, replace_games
+from hoopflow.operators.ledger import detect_new_urls
 from hoopflow.plans.ingest import VALID_FILES_CTE
-from hoopflow.schemas import TEAMS, VARCHAR_WIDTHS
+from hoopflow.schemas import TEAMS
 from hoopflow.session import run_folder, stage, table
 from hoopflow.sources.folder import landing_folder
-from hoopflow.sources.landing import current_game_files
+from hoopflow.sources.landing import current_game_files, latest_per_path
 from hoopflow.sources.stored import read_stored
 
 # Session settings naming the database the loads write to.  Without them a
@@ -55,22 +57,23 @@ def jdbc_target(spark: SparkSession) -> tuple[str, dict[str, str]]:
     return url, props
 
 
-def staged_parse(files: DataFrame, name: str) -> DataFrame:
-    """Parse ``files`` once and write the result under the checkpoint
-    folder: every column of the parse, the body's SHA-256, and the body
+def parsed_files(files: DataFrame) -> DataFrame:
+    """Every column of the parse of ``files``, the body's SHA-256, and the body
     itself only for files that fail validation (for the quarantine)."""
     parsed = games.parse_games(files)
     keep = [c for c in parsed.columns if c != "body"]
-    return stage(
-        parsed.select(
-            *keep,
-            sha256_hex(F.col("body")).alias("content_sha256"),
-            F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
-        ),
-        name,
+    return parsed.select(
+        *keep,
+        sha256_hex(F.col("body")).alias("content_sha256"),
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
     )
 
 
+def staged_parse(files: DataFrame, name: str) -> DataFrame:
+    """Parse ``files`` once and write the result under the checkpoint folder."""
+    return stage(parsed_files(files), name)
+
+
 def load_outputs(parsed: DataFrame) -> dict[str, DataFrame]:
     """The three stored tables' new rows from parsed files: fact rows,
     roster rows with each file's repeats kept once, one team row per file."""
@@ -104,55 +107,38 @@ def ledger_rows(parsed: DataFrame, manifest: DataFrame | None = None) -> DataFra
     )
 
 
-def write_loads(
-    outputs: dict[str, DataFrame],
-    parquet_root: str,
-    jdbc: tuple[str, dict[str, str]] | None,
-    report_path: str,
-) -> DataFrame:
-    """Append the outputs to the Parquet datasets under ``parquet_root`` and,
-    with ``jdbc``, to the database tables.
-
-    Each output is computed once and written under the checkpoint folder;
-    the width report, the Parquet append and the database insert all read
-    that copy (only the text columns, for the report).  Values longer than
-    the database columns are reported to ``report_path`` before any
-    database write, and tables this write creates are sized from the report
-    to hold them.  Returns the width report."""
-    staged = {name: stage(sinks.conform(df, name), f"load-{name}") for name, df in outputs.items()}
-    spark = next(iter(staged.values())).sparkSession
-    stored.check_varchar_widths(staged).write.mode("errorifexists").parquet(report_path)
-    report = spark.read.parquet(report_path)
-    for name, df in staged.items():
-        sinks.append_parquet(df, os.path.join(parquet_root, name), name)
-    if jdbc is not None:
-        url, props = jdbc
-        longest = {
-            (r["table_name"], r["column_name"]): r["length"]
-            for r in report.groupBy("table_name", "column_name").agg(F.max("length").alias("length")).collect()
-        }
-        for name, df in staged.items():
-            widths = {c: max(w, longest.get((name, c), 0)) for c, w in VARCHAR_WIDTHS[name].items()}
-            sinks.append_jdbc(df, url, name, props, widths=widths)
-    return report
-
-
 def load_into(
     files: DataFrame,
     store: str,
-    database: tuple[str, dict[str, str]] | None = None,
+    database: Target | None = None,
     manifest: DataFrame | None = None,
+    load: str | None = None,
 ) -> DataFrame:
     """Append the games of ``files`` (current game files) to the store at
     ``store`` and, with ``database`` (URL and properties), to its tables.
     The store holds the three stored tables, the ``quarantine`` of invalid
-    files with reason and body, the ``ingest_log`` and a ``width_report`` per
-    load, written before the database is.  Every file is parsed once.
-    Returns the parsed files, once all of them are stored."""
-    parsed = staged_parse(files, "load-parse")
-    games.quarantined(parsed).write.mode("append").parquet(os.path.join(store, "quarantine"))
-    write_loads(load_outputs(parsed), store, database, os.path.join(store, "width_report", f"load={uuid.uuid4().hex}"))
-    ledger_rows(parsed, manifest).write.mode("append").parquet(os.path.join(store, "ingest_log"))
+    files with reason and body, the ``ingest_log`` and a ``width_report`` of
+    values over the database widths, written before the database is.
+
+    A load that breaks off is finished by calling this again with the same
+    ``load`` name, also from another session: what it has stored is kept and
+    nothing is stored twice.  The files are parsed once, by the first call, and
+    a finished load adds nothing.  Returns the parsed files, once all of them
+    are stored."""
+    load = load or uuid.uuid4().hex
+    work = os.path.join(store, "loads", load)
+    parsed = sinks.write_once(parsed_files(files), os.path.join(work, "parsed"))
+
+    def add(df: DataFrame, name: str) -> DataFrame:
+        return sinks.append_files_once(df, os.path.join(store, name), os.path.join(work, name), load)
+
+    add(games.quarantined(parsed), "quarantine")
+    stored_rows = {name: add(sinks.conform(df, name), name) for name, df in load_outputs(parsed).items()}
+    add(stored.check_varchar_widths(stored_rows), "width_report")
+    if database is not None:
+        for name in ("team_data", "location_data", "players_data"):
+            append_once(stored_rows[name], name, load, database)
+    add(ledger_rows(parsed, manifest), "ingest_log")
     return parsed
 
 
@@ -167,9 +153,10 @@ def load_games(spark: SparkSession, root: str) -> DataFrame:
 
 def newest_per_game(df: DataFrame) -> DataFrame:
     """Rows of ``df`` (with ``game_id``, ``modified``, ``path``) of each
-    game's newest file: latest ``modified``, then greatest ``path``."""
-    w = Window.partitionBy("game_id").orderBy(F.col("modified").desc(), F.col("path").desc())
-    return df.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
+    game's newest file: latest ``modified``, then greatest ``path``.  Only these
+    keys are compared; the documents stay where they are."""
+    newest = df.groupBy("game_id").agg(F.max(F.struct("modified", "path")).alias("_newest")).select("game_id", "_newest.*")
+    return df.join(newest, ["game_id", "modified", "path"], "left_semi")
 
 
 def changed_files(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -185,49 +172,94 @@ def reload_changed_into(
     files: DataFrame,
     manifest: DataFrame | None,
     store: str,
+    database: Target | None = None,
 ) -> DataFrame:
     """Replace, in the store at ``store`` (the three tables laid out in
-    ``game_id=...`` folders, plus ``ingest_log``), every game that has a
-    changed or new current file by that file's rows, and log the loaded
-    files.  Only the folders of the replaced games are rewritten; files whose
-    content was already loaded add nothing, so a second run changes
-    nothing.  Returns the ledger rows written."""
+    ``game_id=...`` folders, plus ``ingest_log``) and with ``database`` in its
+    tables too, every game that has a changed or new current file by that
+    file's rows, and log the loaded files.  A game keeps no old row in any
+    table.  Only the replaced games are rewritten; files whose content was
+    already loaded add nothing, so a second run changes nothing, and one after
+    a run that broke off finishes it.  Invalid files go to ``quarantine`` and
+    values over the database widths to ``width_report``, before the database is
+    written.  Returns the ledger rows written."""
     ledger = spark.read.parquet(os.path.join(store, "ingest_log"))
     # Changed files that a newer one of their game has overtaken are remembered, so no later run takes them for news.
     overtaken = os.path.join(store, "overtaken_files")
     spark.createDataFrame([], "path string, content_sha256 string").write.mode("append").parquet(overtaken)
     seen = ledger.select("path", "content_sha256").unionByName(spark.read.schema("path string, content_sha256 string").parquet(overtaken))
     parsed = staged_parse(files, "reload-parse")
-    games.quarantined(parsed).write.parquet(run_folder(spark, "reload-quarantine"))
+    games.quarantined(parsed).write.mode("append").parquet(os.path.join(store, "quarantine"))
     changed = stage(changed_files(parsed, seen), "reload-changed")
     chosen = stage(newest_per_game(changed), "reload-chosen")
-    for name, df in load_outputs(chosen).items():
-        sinks.replace_games_parquet(df, os.path.join(store, name), name)
-    rows = ledger_rows(chosen, manifest)
-    rows.write.mode("append").parquet(os.path.join(store, "ingest_log"))
+    rows = {name: stage(sinks.conform(df, name), f"reload-{name}") for name, df in load_outputs(chosen).items()}
+    stored.check_varchar_widths(rows).write.mode("append").parquet(os.path.join(store, "width_report"))
+    for name, df in rows.items():
+        sinks.replace_games_parquet(df, os.path.join(store, name), name, chosen)
+    if database is not None:
+        replace_games(rows, chosen, database)
+    logged = stage(ledger_rows(chosen, manifest), "reload-ledger")
+    logged.write.mode("append").parquet(os.path.join(store, "ingest_log"))
     changed.join(chosen, ["path", "content_sha256"], "left_anti").select("path", "content_sha256").write.mode("append").parquet(overtaken)
-    return rows
-
-
-def upsert_team_data(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the team rows of the current valid game files into the stored
-    team table so each game keeps one row, the newest file's; write the
-    merged table to a fresh Parquet dataset and replace the database team
-    table with it.  Returns the merged table."""
-    files = current_game_files(table(spark, root, "game_files"))
-    valid = games.valid_games(games.parse_games(files))
-    rows = dimensions.game_teams(newest_per_game(valid))
-    merged = stored.upsert_team_rows(table(spark, root, "team_data").select(*TEAMS.names), rows)
-    out = run_folder(spark, "upsert-team-data")
-    path = os.path.join(out, "team_data")
-    sinks.conform(merged, "team_data").write.parquet(path)
-    result = read_stored(spark, path, "team_data")
-    url, props = jdbc_target(spark)
-    sinks.overwrite_jdbc(
-        result, url, "team_data", props, widths=sinks.fitted_widths([result], "team_data")
-    )
-    return result
+    return logged
+
 
+def ingest_new_archives(
+    spark: SparkSession,
+    manifest: DataFrame,
+    deliveries: DataFrame,
+    store: str,
+    database: Target | None = None,
+    archive: str | None = None,
+) -> DataFrame:
+    """Take in the archives behind the links of ``manifest`` that no earlier
+    load came from: the current files of ``deliveries`` that an archive of that
+    name delivered are loaded as by :func:`reload_changed_into`.  Links without
+    a delivered archive are added to ``missing_archives`` in the store.  Only
+    when all rows are stored are the valid delivered files logged with their
+    link and, with ``archive``, moved there (``deliveries`` then has their
+    ``uri``).  Returns the ledger rows of the games this run wrote."""
+    ledger = spark.read.parquet(os.path.join(store, "ingest_log"))
+    links = stage(detect_new_urls(manifest, ledger), "new-links")
+    named = deliveries.where(F.col("archive").isNotNull())
+    links.join(named.select("archive"), "archive", "left_anti").select("url", "archive", F.current_timestamp().alias("looked_at")).write.mode("append").parquet(
+        os.path.join(store, "missing_archives")
+    )
+    current = latest_per_path(deliveries).join(links.select("archive"), "archive", "left_semi")
+    files = stage(current.where(F.col("member").contains(".json")), "new-deliveries")
+    written = reload_changed_into(spark, files, links, store, database)
+    delivered = stage(parsed_files(files).where(F.col("reason").isNull()).drop("plays", "body"), "delivered-games")
+    # Files that added nothing are logged too, so that their links count as taken.
+    rest = ledger_rows(delivered.withColumn("reason", F.lit(None).cast("string")), links).join(written, ["path", "content_sha256"], "left_anti")
+    rest.select(written.columns).write.mode("append").parquet(os.path.join(store, "ingest_log"))
+    if archive is not None:
+        stage(delivered.select("uri", "path").mapInPandas(_move_files(archive), "path string, moved boolean"), "retired-files")
+    return written
+
+
+def upsert_teams_into(spark: SparkSession, files: DataFrame, store: str, database: Target | None = None) -> DataFrame:
+    """Merge the team rows of the valid ``files`` into the ``team_data`` of the
+    store at ``store`` (in ``game_id=...`` folders) and of ``database``, so that
+    each game keeps one row, the newest file's.  Each place is merged with what
+    it holds itself; only games whose rows change are written.  Returns the
+    store's merged table."""
+    newest = newest_per_game(stage(parsed_files(files).where(F.col("reason").isNull()), "upsert-parse"))
+    rows = stage(sinks.conform(dimensions.game_teams(newest), "team_data"), "upsert-rows")
+    path = os.path.join(store, "team_data")
+
+    def merge(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+        merged = stage(sinks.conform(stored.upsert_team_rows(held, rows), "team_data"), "upsert-merged")
+        games_changed = stage(differences(merged, held).select("game_id").distinct(), "upsert-changed")
+        same = F.col("game_id").eqNullSafe(F.col("_changed"))
+        return merged.join(games_changed.select(F.col("game_id").alias("_changed")), same, "left_semi"), games_changed
+
+    changed, which = merge(read_stored(spark, path, "team_data"))
+    sinks.replace_games_parquet(changed, path, "team_data", which)
+    if database is not None:
+        url, properties = database
+        changed, which = merge(sinks.read_jdbc(spark, url, "team_data", properties))
+        replace_games({"team_data": changed}, which, database)
+    return read_stored(spark, path, "team_data")
 
 
 def _move_files(archive: str):
@@ -314,22 +346,24 @@ def repair_double_loads_in(spark: SparkSession, store: str) -> DataFrame:
     """Undo repeated loads in the fact of the store at ``store`` (tables in
     ``game_id=...`` folders), in place: only games with two or more team
     rows are read, repaired and written back, replacing their folders;
-    every other game's files stay untouched.  The repaired rows are staged
-    under the checkpoint folder first, since a folder cannot be overwritten
-    while it is being read.  Returns the repaired rows written."""
-    fact_path = os.path.join(store, "location_data")
-    fact = read_stored(spark, fact_path, "location_data")
-    teams = read_stored(spark, os.path.join(store, "team_data"), "team_data")
-    doubled = (
-        teams.filter(F.col("game_id").isNotNull())
-        .groupBy("game_id")
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .filter("_k > 1")
-        .select("game_id")
-    )
-    repaired = stored.repair_double_loads(fact.join(doubled, "game_id", "left_semi"), teams)
-    staged = stage(repaired, "repaired-fact")
+    every other game's files stay untouched.  Their team rows, which tell how
+    often a game was loaded, are then reduced to one, so a second run changes
+    nothing.  ``repaired_games`` in the store remembers the games in between:
+    a run that breaks off there is finished by the next.  Returns the repaired
+    rows written."""
+    fact_path, team_path, done_path = (os.path.join(store, name) for name in ("location_data", "team_data", "repaired_games"))
+    teams = read_stored(spark, team_path, "team_data")
+    spark.createDataFrame([], "game_id string").write.mode("append").parquet(done_path)
+    done = stage(spark.read.schema("game_id string").parquet(done_path), "repaired-before")
+    doubled = stage(teams.filter(F.col("game_id").isNotNull()).groupBy("game_id").count().filter("count > 1").select("game_id"), "doubled-games")
+    fact = read_stored(spark, fact_path, "location_data").join(doubled.join(done, "game_id", "left_anti"), "game_id", "left_semi")
+    # A folder can't be overwritten while it is read.
+    staged = stage(stored.repair_double_loads(fact, teams), "repaired-fact")
     sinks.replace_games_parquet(staged, fact_path, "location_data")
+    doubled.write.mode("append").parquet(done_path)
+    once = stored.upsert_team_rows(teams.join(doubled, "game_id", "left_semi").select(*TEAMS.names), teams.limit(0))
+    sinks.replace_games_parquet(stage(once, "repaired-teams"), team_path, "team_data")
+    spark.createDataFrame([], "game_id string").write.mode("overwrite").parquet(done_path)
     return staged
 
 

@@ -10,16 +10,20 @@ import uuid
 import pytest
 
 from hoopflow.operators import sinks
+from hoopflow.operators.database import differences, reconcile
 from hoopflow.plans import loads
+from hoopflow.sources.folder import landing_folder
+from hoopflow.sources.landing import current_game_files
 from hoopflow.sources.stored import read_stored
 
 
-def _land(landing: str, name: str, game: str) -> None:
+def _land(landing: str, name: str, game: str, moments: int = 1, players: int = 0) -> None:
     def team(n: int) -> dict:
-        return {"name": f"Team {n}", "teamid": n, "abbreviation": f"T{n}", "players": []}
+        roster = [{"last": f"L{n}{i}", "first": "F", "id": 10 * n + i, "jersey": "7", "position": "G"} for i in range(players)]
+        return {"name": f"Team {n}", "teamid": n, "abbreviation": f"T{n}", "players": roster}
 
     moment = [1, 1446000000000, 700.0, 20.0, None, [[-1, -1, 5.0, 6.0, 7.0], [1, 11, 1.0, 2.0, 0]]]
-    play = {"eventId": "1", "home": team(1), "visitor": team(2), "moments": [moment]}
+    play = {"eventId": "1", "home": team(1), "visitor": team(2), "moments": [moment] * moments}
     os.makedirs(landing, exist_ok=True)
     with open(os.path.join(landing, name), "w") as file:
         json.dump({"gameid": game, "gamedate": "2015-10-27", "events": [play]}, file)
@@ -63,3 +67,91 @@ def test_moving_again_takes_moved_files_as_done(scratch):
     for _ in range(2):
         assert next(loads._move_files(f"{scratch}/archive")(iter([files])))["moved"].tolist() == [True]
     assert os.path.exists(f"{scratch}/archive/a.json")
+
+
+NAMES = ("location_data", "players_data", "team_data")
+
+
+def _counts(spark, store: str, database) -> dict[str, dict[str, int]]:
+    """Rows per table and game; both stores must hold the same rows."""
+    found = {}
+    for name in NAMES:
+        rows = read_stored(spark, f"{store}/{name}", name)
+        assert differences(rows, sinks.read_jdbc(spark, database[0], name, database[1])).isEmpty()
+        found[name] = {r[0]: r[1] for r in rows.groupBy("game_id").count().collect()}
+    return found
+
+
+def _replaceable_store(spark, scratch: str):
+    """A store by game and a database holding one game, and a landing folder."""
+    landing, store, database = f"{scratch}/landing", f"{scratch}/store", _database()
+    _land(landing, "a.json", "0/1 é", players=2)
+    parsed = loads.staged_parse(current_game_files(landing_folder(spark, landing)), "first")
+    for name, df in loads.load_outputs(parsed).items():
+        sinks.append_parquet(df, f"{store}/{name}", name, by_game=True)
+        sinks.append_jdbc(df, database[0], name, database[1])
+    loads.ledger_rows(parsed).write.parquet(f"{store}/ingest_log")
+    return landing, store, database
+
+
+def test_a_replaced_game_keeps_no_old_rows(spark, scratch):
+    landing, store, database = _replaceable_store(spark, scratch)
+    assert _counts(spark, store, database) == {"location_data": {"0/1 é": 2}, "players_data": {"0/1 é": 4}, "team_data": {"0/1 é": 1}}
+    _land(landing, "a.json", "0/1 é", moments=0)
+    _land(landing, "b.json", "0000000002", players=1)
+    for written in (2, 0):
+        files = current_game_files(landing_folder(spark, landing))
+        assert loads.reload_changed_into(spark, files, None, store, database).count() == written
+        assert _counts(spark, store, database) == {"location_data": {"0000000002": 2}, "players_data": {"0000000002": 2}, "team_data": {"0/1 é": 1, "0000000002": 1}}
+
+
+def test_a_broken_load_is_finished_once(spark, scratch, monkeypatch):
+    _land(f"{scratch}/landing", "a.json", "0000000001", players=2)
+    files, store, database = current_game_files(landing_folder(spark, f"{scratch}/landing")), f"{scratch}/store", _database()
+    steps = []
+
+    def breaks_at(step: int, function):
+        def run(*args, **options):
+            steps.append(function.__name__)
+            if len(steps) == step:
+                raise ConnectionError("made to fail")
+            return function(*args, **options)
+
+        return run
+
+    for step in (2, 4, 6, 8, 99):  # each call gets a little further
+        steps.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(sinks, "append_files_once", breaks_at(step, sinks.append_files_once))
+            patch.setattr(loads, "append_once", breaks_at(step, loads.append_once))
+            try:
+                loads.load_into(files, store, database, load="night")
+            except ConnectionError:
+                assert step < 99
+    loads.load_into(files, store, database, load="night")
+    assert _counts(spark, store, database) == {"location_data": {"0000000001": 2}, "players_data": {"0000000001": 4}, "team_data": {"0000000001": 1}}
+    assert spark.read.parquet(f"{store}/ingest_log").count() == 1
+    loads.load_into(files, store, database, load="next")
+    assert _counts(spark, store, database)["team_data"] == {"0000000001": 2}
+
+
+def test_double_loads_are_repaired_once(spark, scratch):
+    _, store, _ = _replaceable_store(spark, scratch)
+    fact, teams = (read_stored(spark, f"{store}/{name}", name) for name in ("location_data", "team_data"))
+    sinks.append_parquet(fact.unionAll(fact).unionAll(fact), f"{store}/location_data", "location_data", by_game=True)  # a load holds each row twice
+    sinks.append_parquet(teams, f"{store}/team_data", "team_data", by_game=True)
+    for _ in range(3):
+        loads.repair_double_loads_in(spark, store)
+        assert read_stored(spark, f"{store}/location_data", "location_data").count() == 4
+        assert read_stored(spark, f"{store}/team_data", "team_data").count() == 1
+
+
+def test_a_database_is_reconciled_row_by_row(spark, scratch):
+    _, store, database = _replaceable_store(spark, scratch)
+    stored = {name: read_stored(spark, f"{store}/{name}", name) for name in NAMES}
+    nameless = spark.createDataFrame([("A", None, 5, None, "G", None, "1", None)], stored["players_data"].schema)
+    stored["players_data"] = stored["players_data"].unionAll(nameless)
+    sinks.append_jdbc(nameless.unionAll(nameless).unionAll(stored["players_data"].limit(1)), database[0], "players_data", database[1])
+    got = {(r.table_name, r.game_id): (r.missing, r.surplus, r.rows_after) for r in reconcile(stored, database).collect()}
+    assert got == {("players_data", None): (0, 1, 1), ("players_data", "0/1 é"): (0, 1, 4)}
+    assert reconcile(stored, database).collect() == []
