@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopflow.operators.quality import FRAME_SECONDS
+from hoopflow.operators.quality import FRAME_SECONDS, present
 
 BALL = -1
 
@@ -44,8 +44,7 @@ def frames(location: DataFrame) -> DataFrame:
     rows' coordinates (``x``, ``y``, ``z`` as doubles).  Rows missing any key
     or x-y coordinate are ignored."""
     return (
-        location.select(*ENTITY_KEYS, "location_x", "location_y", "location_z")
-        .dropna(subset=[*ENTITY_KEYS, "location_x", "location_y"])
+        present(location.select(*ENTITY_KEYS, "location_x", "location_y", "location_z"), *ENTITY_KEYS, "location_x", "location_y")
         .groupBy(*ENTITY_KEYS)
         .agg(
             F.avg("location_x").alias("x"),
@@ -191,24 +190,27 @@ def frame_entities(fr: DataFrame) -> DataFrame:
     )
 
 
-def ball_holders(fr: DataFrame) -> DataFrame:
-    """Frames with a holder: the player nearest the ball in x-y, within 3
-    feet, while the ball is at most 8 feet high; ties go to the smaller
-    player id.  Columns: game_id, period, game_clock, team_id, player_id."""
-
-    def holder(ents: Column) -> Column:
-        ball = F.array_min(F.filter(ents, lambda e: e["player_id"] == BALL))
-        near = F.transform(
-            F.filter(ents, lambda e: e["player_id"] != BALL),
-            lambda e: F.struct(
-                _distance(e["x"], e["y"], ball["x"], ball["y"]).alias("d"),
-                e["player_id"].alias("player_id"),
-                e["team_id"].alias("team_id"),
-            ),
-        )
-        close = F.filter(near, lambda c: c["d"] <= HOLD_RADIUS)
-        return F.when(ball["z"] <= HOLD_MAX_HEIGHT, F.array_min(close))
+def holder(ents: Column) -> Column:
+    """Who holds the ball among a frame's entities: the player nearest to it in
+    x-y, within 3 feet, while the ball is at most 8 feet high (a struct with
+    ``player_id`` and ``team_id``, or null).  Ties go to the smaller player id;
+    of several balls the one with the least team id counts."""
+    ball = F.array_min(F.filter(ents, lambda e: e["player_id"] == BALL))
+    near = F.transform(
+        F.filter(ents, lambda e: e["player_id"] != BALL),
+        lambda e: F.struct(
+            _distance(e["x"], e["y"], ball["x"], ball["y"]).alias("d"),
+            e["player_id"].alias("player_id"),
+            e["team_id"].alias("team_id"),
+        ),
+    )
+    close = F.filter(near, lambda c: c["d"] <= HOLD_RADIUS)
+    return F.when(ball["z"] <= HOLD_MAX_HEIGHT, F.array_min(close))
+
 
+def ball_holders(fr: DataFrame) -> DataFrame:
+    """Frames with a holder (see :func:`holder`).  Columns: game_id, period,
+    game_clock, team_id, player_id."""
     held = frame_entities(fr).select(*FRAME_KEYS, holder(F.col("entities")).alias("_h"))
     return held.filter(F.col("_h").isNotNull()).select(
         *FRAME_KEYS, F.col("_h.team_id").alias("team_id"), F.col("_h.player_id").alias("player_id")

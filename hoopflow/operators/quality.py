@@ -8,6 +8,9 @@ per-game-sized keys.  Nothing is collected.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,12 @@ def out_of_court(x: Column, y: Column, z: Column) -> Column:
     return outside(x, 0.0, COURT_X) | outside(y, 0.0, COURT_Y) | outside(z, 0.0, None)
 
 
+def present(df: DataFrame, *names: str) -> DataFrame:
+    """Rows without a null in the named columns, or in any.  Unlike ``dropna``
+    it keeps rows whose number is NaN."""
+    return df.filter(reduce(and_, [F.col(name).isNotNull() for name in names or df.columns]))
+
+
 def out_of_court_points(location: DataFrame) -> DataFrame:
     """Every fact row, with its multiplicity, positioned off the court."""
     return location.filter(
@@ -41,8 +50,7 @@ def period_summary(location: DataFrame) -> DataFrame:
     """Per game and period: distinct frame clocks, the clock range and the
     tracked seconds at 25 frames per second."""
     return (
-        location.select("game_id", "period", "game_clock")
-        .dropna()
+        present(location.select("game_id", "period", "game_clock"))
         .groupBy("game_id", "period")
         .agg(
             F.count_distinct("game_clock").alias("frames"),
@@ -76,8 +84,7 @@ def duplicate_frames_across_plays(location: DataFrame) -> DataFrame:
     """Moments (game, period, exact clock) that the feed lists under two or
     more plays, with the number of plays and of fact rows."""
     return (
-        location.select("game_id", "period", "game_clock", "event_id")
-        .dropna()
+        present(location.select("game_id", "period", "game_clock", "event_id"))
         .groupBy("game_id", "period", "game_clock")
         .agg(
             F.count_distinct("event_id").alias("plays"),
@@ -130,8 +137,7 @@ def frame_gaps(location: DataFrame, max_step: float = 0.1) -> DataFrame:
     Moments are distinct first (a partial aggregate), then ordered in a
     window per play and period: a play is a few hundred moments at most."""
     moments = (
-        location.select("game_id", "event_id", "period", "game_clock")
-        .dropna()
+        present(location.select("game_id", "event_id", "period", "game_clock"))
         .dropDuplicates()
     )
     w = Window.partitionBy("game_id", "event_id", "period").orderBy(F.col("game_clock").desc())

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopflow.functions.scalars import archive_name, sha256_hex, stripped
-from hoopflow.operators import dimensions, games, sinks, stored, tracking
+from hoopflow.operators import dimensions, games, plays, quality, sinks, stored, tracking
 from hoopflow.operators.database import Target, append_once, differences, replace_games
 from hoopflow.operators.ledger import detect_new_urls
 from hoopflow.plans.ingest import VALID_FILES_CTE
-from hoopflow.schemas import TEAMS
+from hoopflow.schemas import STORED, TEAMS
 from hoopflow.session import run_folder, stage, table
 from hoopflow.sources.folder import landing_folder
 from hoopflow.sources.landing import current_game_files, latest_per_path
@@ -367,6 +367,40 @@ def repair_double_loads_in(spark: SparkSession, store: str) -> DataFrame:
     return staged
 
 
+def backfill_dates_in(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """Fill in the missing dates of games in the store at ``store`` (tables in
+    ``game_id=...`` folders, and the ``ingest_log``) from the names of the
+    archives they came in.  Dates already there stay, and only games that gain
+    one are rewritten, so a second run writes nothing.  Rows without a game id
+    have no archive and stay as they are.  Returns the rewritten rows."""
+    dates = stage(plays.archive_dates(spark.read.parquet(os.path.join(store, "ingest_log"))), "archive-dates")
+    out = {}
+    for name, schema in STORED.items():
+        path = os.path.join(store, name)
+        rows = read_stored(spark, path, name)
+        undated = rows.filter("game_date IS NULL").select("game_id").distinct().join(dates, "game_id")
+        fixed = rows.join(undated, "game_id").withColumn("game_date", F.coalesce("game_date", "archive_date")).select(*schema.names)
+        out[name] = stage(fixed, f"dated-{name}")
+        sinks.replace_games_parquet(out[name], path, name)
+    return out
+
+
+def complete_rosters_in(spark: SparkSession, store: str) -> DataFrame:
+    """Add, to the rosters in the store at ``store`` (tables in ``game_id=...``
+    folders), the players whom a game tracked but its roster misses, as another
+    game's roster names them.  Players whom none names are added to
+    ``unknown_players``.  Stored rows stay, and a second run finds nobody to
+    add.  Returns the rows added."""
+    path = os.path.join(store, "players_data")
+    players, location = read_stored(spark, path, "players_data"), read_stored(spark, os.path.join(store, "location_data"), "location_data")
+    found = stage(plays.missing_roster_rows(players, quality.unrostered_tracked_players(location, players), location), "missing-players")
+    unknown = found.filter("NOT known").select("game_id", "team_id", "player_id")
+    unknown.write.mode("overwrite").parquet(os.path.join(store, "unknown_players"))
+    added = found.filter("known").drop("known")
+    sinks.append_parquet(added, path, "players_data", by_game=True)
+    return added
+
+
 def dedupe_dimensions_in(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     """Remove exact repeats from the roster and team tables of the store at
     ``store`` in place, game by game: only games holding repeats are

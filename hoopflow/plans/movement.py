@@ -97,7 +97,7 @@ def player_game_log(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, the tables registered as views under their
 # names) stating what the exact jobs above return; the tests compare them.
 
-_FRAMES_SQL = """
+FRAMES_SQL = """
 fr AS (
   SELECT game_id, period, game_clock, team_id, player_id,
          avg(location_x) AS x, avg(location_y) AS y, avg(location_z) AS z
@@ -108,7 +108,7 @@ fr AS (
   GROUP BY ALL
 )"""
 
-_STEPS_SQL = _FRAMES_SQL + """,
+_STEPS_SQL = FRAMES_SQL + """,
 st0 AS (
   SELECT game_id, team_id, player_id, period, game_clock,
          CAST(lag(game_clock) OVER w AS DOUBLE) - CAST(game_clock AS DOUBLE) AS dt,
@@ -122,7 +122,7 @@ st AS (
   FROM st0
 )"""
 
-_HOLDERS_SQL = _FRAMES_SQL + """,
+HOLDERS_SQL = FRAMES_SQL + """,
 ball AS (SELECT * FROM fr WHERE player_id = -1),
 cand AS (
   SELECT p.game_id, p.period, p.game_clock, p.team_id, p.player_id,
@@ -138,7 +138,7 @@ held AS (
     FROM cand WHERE d <= 3) WHERE rn = 1
 )"""
 
-PLAYER_SECONDS_ON_COURT_SQL = "WITH " + _FRAMES_SQL + """
+PLAYER_SECONDS_ON_COURT_SQL = "WITH " + FRAMES_SQL + """
 SELECT game_id, team_id, player_id, count(*) AS frames, count(*) * 0.04 AS seconds
 FROM fr WHERE player_id <> -1 GROUP BY ALL
 """
@@ -154,12 +154,12 @@ SELECT game_id, team_id, player_id, count(*) AS steps, avg(len / dt) AS mean_spe
 FROM st WHERE dt IS NOT NULL GROUP BY ALL
 """
 
-BALL_POSSESSION_TIME_SQL = "WITH " + _HOLDERS_SQL + """
+BALL_POSSESSION_TIME_SQL = "WITH " + HOLDERS_SQL + """
 SELECT game_id, team_id, player_id, count(*) AS frames, count(*) * 0.04 AS seconds
 FROM held GROUP BY ALL
 """
 
-POSSESSION_RUNS_SQL = "WITH " + _HOLDERS_SQL + """,
+POSSESSION_RUNS_SQL = "WITH " + HOLDERS_SQL + """,
 o AS (
   SELECT *, CASE WHEN lag(team_id) OVER w = team_id THEN 0 ELSE 1 END AS brk
   FROM held WINDOW w AS (PARTITION BY game_id, period ORDER BY game_clock DESC)
@@ -172,7 +172,7 @@ SELECT game_id, period, any_value(team_id) AS team_id, max(game_clock) AS start_
 FROM r GROUP BY game_id, period, run
 """
 
-SHOT_ATTEMPTS_SQL = "WITH " + _FRAMES_SQL + """,
+SHOT_ATTEMPTS_SQL = "WITH " + FRAMES_SQL + """,
 s AS (
   SELECT game_id, period, game_clock,
          CASE WHEN sqrt(power(x - 5.25, 2) + power(y - 25, 2)) <= 4 THEN 5.25
@@ -196,13 +196,13 @@ SELECT game_id, period, max(game_clock) AS start_clock, min(game_clock) AS end_c
 FROM r GROUP BY game_id, period, hoop_x, run
 """
 
-COURT_HEATMAP_SQL = "WITH " + _FRAMES_SQL + """
+COURT_HEATMAP_SQL = "WITH " + FRAMES_SQL + """
 SELECT player_id, CAST(floor(x / 2) AS INTEGER) AS cell_x, CAST(floor(y / 2) AS INTEGER) AS cell_y,
        count(*) AS frames
 FROM fr GROUP BY ALL
 """
 
-LINEUP_STINTS_SQL = "WITH " + _FRAMES_SQL + """,
+LINEUP_STINTS_SQL = "WITH " + FRAMES_SQL + """,
 t AS (
   SELECT game_id, period, game_clock, team_id, list_sort(list(DISTINCT player_id)) AS lineup
   FROM fr WHERE team_id <> -1 GROUP BY ALL
@@ -211,7 +211,7 @@ SELECT game_id, team_id, lineup, count(*) AS frames, count(*) * 0.04 AS seconds
 FROM t WHERE len(lineup) = 5 GROUP BY ALL
 """
 
-TEAMMATE_PAIR_COURT_TIME_SQL = "WITH " + _FRAMES_SQL + """
+TEAMMATE_PAIR_COURT_TIME_SQL = "WITH " + FRAMES_SQL + """
 SELECT a.game_id, a.team_id, a.player_id AS player_a, b.player_id AS player_b,
        count(*) AS frames, count(*) * 0.04 AS seconds
 FROM fr a JOIN fr b
@@ -221,7 +221,7 @@ WHERE a.team_id <> -1
 GROUP BY ALL
 """
 
-TEAM_SPACING_SQL = "WITH " + _FRAMES_SQL + """,
+TEAM_SPACING_SQL = "WITH " + FRAMES_SQL + """,
 t AS (
   SELECT game_id, period, game_clock, team_id FROM fr WHERE team_id <> -1
   GROUP BY ALL HAVING count(DISTINCT player_id) = 5
@@ -239,7 +239,7 @@ p AS (
 SELECT game_id, team_id, count(*) AS frames, avg(spacing) AS mean_spacing FROM p GROUP BY ALL
 """
 
-NEAREST_DEFENDER_DISTANCE_SQL = "WITH " + _FRAMES_SQL + """,
+NEAREST_DEFENDER_DISTANCE_SQL = "WITH " + FRAMES_SQL + """,
 d AS (
   SELECT p.game_id, p.team_id, p.player_id, p.period, p.game_clock,
          min(sqrt(power(p.x - q.x, 2) + power(p.y - q.y, 2))) AS d
