@@ -1,10 +1,11 @@
 """Toxicity by a weighted grammar of clauses.
 
-Small automata each watch one thing in a clause: an insult, a threat, a person
-it is aimed at, a negation, reported speech. Their composition reads a clause
-once and ends in a pattern such as "insult aimed at someone, reported". Each
-pattern has a weight, and a document's score follows from the patterns of its
-clauses, not from single words.
+Small transducers each read a clause word by word and watch one thing: an insult,
+a threat, whether someone is addressed next to it, whether a negation reaches it,
+and whether it is reported speech. Order and distance matter: "you are never a
+..." is negated, "..., you never listen" isn't. Their composition reads a text
+once and gives each clause a pattern. Each pattern has a weight, and a document's
+score follows from the patterns of its clauses, not from single words.
 
 The insults are learned: terms and word beginnings that labelled toxic
 documents hold far more often than others. So are the patterns' weights.
@@ -24,38 +25,101 @@ from pyspark.sql import functions as F
 from hoopflow.llm.corpus import documents, held_out, sample_labelled, texts
 from hoopflow.session import table
 
-# Words that mark each part of a clause, in English, German, French and Spanish.
+# Words that mark each part of a clause, in English, German, French and Spanish. Those of threats are word beginnings.
 MARKERS = {
-    "threat": "kill hurt destroy beat shoot burn töten umbringen schlagen verletzen tuer frapper détruire matar golpear destruir",
+    "threat": "kill hurt destroy beat shoot burn töte umbring schlag verletz tuer frapp détrui matar golpe destru",
     "target": "you your yourself he she they him them du dich dir ihr euch tu toi vous il elle ils tú usted ustedes él ella ellos",
     "negation": "not never no isn't aren't don't nicht nie kein keine pas jamais aucun nunca jamás ningún",
     "report": "said says wrote called claims quote sagte schrieb nannte behauptet dit écrit appelé dijo escribió llamó",
 }
 PARTS = ("insult", "threat", "target", "negation", "report")
+CORES = ("insult", "threat")
+OTHER, END = "other", "end"
+SYMBOLS = (OTHER, END, *PARTS)
+REACH = 3  # words over which a negation or an address reaches
 # Weights that patterns have before any label is seen: of the clause's core, and what each companion adds.
 PRIOR = {"insult": 2.0, "threat": 1.5, "target": 0.5, "negation": -1.0, "report": -0.7}
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n]")
 
+# A transducer maps (state, symbol) to the next state. State 0 is where a clause begins; DONE says that it has found its part.
+DONE = "done"
+State = int | str | tuple[int, int]
 
-def _watcher(part: str) -> dict[tuple[int, str], int]:
-    """The two-state automaton that remembers whether ``part`` has occurred."""
-    return {(state, symbol): int(state or symbol == part) for state in (0, 1) for symbol in PARTS}
 
+def _core(part: str):
+    """Finds an insult, or a threat."""
+    return lambda state, symbol: DONE if symbol == part else state
 
-def compose(watchers: list[dict[tuple[int, str], int]]) -> tuple[dict[tuple[int, str], int], list[tuple[int, ...]]]:
-    """The product automaton: its moves by (state, symbol), and what each of
-    its reachable states remembers."""
-    states, moves = [(0,) * len(watchers)], {}
-    for number, state in enumerate(states):  # grows while it is read
-        for symbol in PARTS:
-            after = tuple(watcher[part, symbol] for watcher, part in zip(watchers, state))
-            if after not in states:
-                states.append(after)
-            moves[number, symbol] = states.index(after)
-    return moves, states
 
+def _before(part: str, reach: int | None):
+    """Finds an insult or a threat that follows ``part``, at most ``reach``
+    words later, or anywhere later in the clause."""
 
-MOVES, STATES = compose([_watcher(part) for part in PARTS])
+    def step(state: State, symbol: str) -> State:
+        if state == DONE or state and symbol in CORES:
+            return DONE
+        if symbol == part:
+            return reach or 1
+        return state - 1 if reach and state else state
+
+    return step
+
+
+def _beside(part: str, reach: int):
+    """Finds an insult or a threat at most ``reach`` words from ``part``, on
+    either side. The state counts down the words that each still reaches."""
+
+    def step(state: State, symbol: str) -> State:
+        if state == DONE:
+            return DONE
+        core, other = state or (0, 0)
+        if symbol in CORES and other or symbol == part and core:
+            return DONE
+        after = (reach if symbol in CORES else max(core - 1, 0), reach if symbol == part else max(other - 1, 0))
+        return after if any(after) else 0
+
+    return step
+
+
+def compose(transducers: list) -> tuple[list[list[int]], list[int]]:
+    """The product of the transducers: ``moves[state][symbol]``, and for each
+    state the pattern of a clause that ends there, a bit for each part found."""
+    states: dict[tuple[State, ...], int] = {(0,) * len(transducers): 0}
+    moves: list[list[int]] = []
+    for state in iter(lambda: next((one for one, number in states.items() if number == len(moves)), None), None):
+        row = []
+        for symbol in SYMBOLS:
+            after = tuple(step(own, symbol) for step, own in zip(transducers, state)) if symbol != END else (0,) * len(transducers)
+            row.append(states.setdefault(after, len(states)))
+        moves.append(row)
+    return moves, [sum((own == DONE) << bit for bit, own in enumerate(state)) for state in states]
+
+
+MOVES, PATTERN = compose([_core("insult"), _core("threat"), _beside("target", REACH), _before("negation", REACH), _before("report", None)])
+N_PATTERNS = 1 << len(PARTS)
+
+
+def _prior(pattern: int) -> float:
+    found = [part for bit, part in enumerate(PARTS) if pattern >> bit & 1]
+    return sum(PRIOR[part] for part in found) if set(CORES).intersection(found) else 0.0
+
+
+class _Symbols(dict[str, int]):
+    """The symbol of each word, found once: given words, then beginnings."""
+
+    def __init__(self, words: dict[str, str], beginnings: dict[str, str], capacity: int = 200_000):
+        self.words = {word: SYMBOLS.index(part) for word, part in words.items()}
+        self.beginnings = {start: SYMBOLS.index(part) for start, part in beginnings.items()}
+        self.lengths, self.capacity = sorted(set(map(len, beginnings))), capacity
+        super().__init__(self.words)
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= self.capacity:
+            self.clear()
+            self.update(self.words)
+        starts = (self.beginnings.get(word[:length]) for length in self.lengths)
+        self[word] = found = self.words.get(word) or next(filter(None, starts), 0)
+        return found
 
 
 @dataclass
@@ -65,50 +129,34 @@ class Grammar:
 
     words: frozenset[str] = frozenset()
     beginnings: frozenset[str] = frozenset()
-    weights: list[float] = field(default_factory=lambda: [_prior(state) for state in STATES])
+    weights: list[float] = field(default_factory=lambda: [_prior(pattern) for pattern in range(N_PATTERNS)])
     bias: float = -3.0
-    capacity: int = 200_000
 
     def __post_init__(self) -> None:
-        self.symbols = {word: part for part, words in MARKERS.items() for word in words.split()}
-        self.symbols |= dict.fromkeys(self.words, "insult") | dict.fromkeys(".!?;\n", "end")
-        self.lengths = sorted({len(start) for start in self.beginnings})
-        self.seen: dict[str, str | None] = dict(self.symbols)
-
-    def symbol(self, word: str) -> str | None:
-        """The part of a clause that ``word`` marks, if any."""
-        found = self.symbols.get(word)
-        if found is None and any(word[:length] in self.beginnings for length in self.lengths):
-            found = "insult"
-        if len(self.seen) >= self.capacity:
-            self.seen = dict(self.symbols)
-        self.seen[word] = found
-        return found
+        words = {word: part for part, listed in MARKERS.items() if part != "threat" for word in listed.split()}
+        starts = dict.fromkeys(MARKERS["threat"].split(), "threat") | dict.fromkeys(self.beginnings, "insult")
+        self.symbols = _Symbols(words | dict.fromkeys(self.words, "insult") | dict.fromkeys(".!?;\n", END), starts)
 
     def patterns(self, text: str) -> np.ndarray:
-        """How many clauses of a whole text end in each state."""
-        counts, state, seen = np.zeros(len(STATES)), 0, self.seen
-        for word in WORD.findall(text.lower()):
-            part = seen[word] if word in seen else self.symbol(word)
-            if part == "end":
-                counts[state] += 1
-                state, seen = 0, self.seen
-            elif part is not None:
-                state = MOVES[state, part]
-        counts[state] += 1
-        return counts * MATCHES
+        """The logarithm of one more than the number of clauses of a whole text
+        with each pattern. Clauses without an insult or a threat don't count."""
+        counts, state, moves = [0] * N_PATTERNS, 0, MOVES
+        for symbol in map(self.symbols.__getitem__, WORD.findall(text.lower())):
+            if symbol == 1:
+                counts[PATTERN[state]] += 1
+            state = moves[state][symbol]
+        counts[PATTERN[state]] += 1
+        return np.log1p(np.array(counts) * MATCHES)
 
     def score(self, text: str) -> float:
         """Probability that a text is toxic."""
-        return float(1 / (1 + np.exp(-(self.bias + np.minimum(self.patterns(text), 3) @ self.weights))))
-
-
-def _prior(state: tuple[int, ...]) -> float:
-    return sum(PRIOR[part] for part, on in zip(PARTS, state) if on) if state[0] or state[1] else 0.0
+        return float(1 / (1 + np.exp(-(self.bias + self.patterns(text) @ self.weights))))
 
 
+#: Which parts each pattern holds.
+HOLDS = np.array([[pattern >> bit & 1 for bit in range(len(PARTS))] for pattern in range(N_PATTERNS)], float)
 #: 1 for the patterns that hold an insult or a threat, which alone count.
-MATCHES = np.array([float(state[0] or state[1]) for state in STATES])
+MATCHES = np.array([float(pattern & 3 != 0) for pattern in range(N_PATTERNS)])
 
 
 def _terms(labelled: DataFrame, lengths: tuple[int, ...], least: float, most: int) -> tuple[list[str], list[str]]:
@@ -159,18 +207,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_terms: int
     if len({row.label for row in rows}) < 2:
         return grammar
     rows.sort(key=lambda row: (row.label, row.counts))
-    x = np.minimum(np.array([row.counts for row in rows]), 3)
+    x = np.array([row.counts for row in rows])
     y, n = np.array([row.label for row in rows]), np.array([row["count"] for row in rows], float)
-    prior = np.array([*grammar.weights, grammar.bias])
-    x, at = np.column_stack([x, np.ones(len(x))]), prior.copy()
-    pull = np.append(np.full(len(STATES), 0.05), 0.01)
+    # A pattern weighs what its parts do, plus something of its own: rare patterns follow from their parts.
+    x = np.column_stack([x @ HOLDS, x, np.ones(len(x))])
+    prior = np.array([*map(PRIOR.get, PARTS), *[0.0] * N_PATTERNS, grammar.bias])
+    at, pull = prior.copy(), np.array([0.05] * len(PARTS) + [0.5] * N_PATTERNS + [0.01])
     for _ in range(50):  # Newton's method; the pull keeps every step well defined
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
         slope = x.T @ (n * (p - y)) + pull * (at - prior)
         at = at - np.linalg.solve((x.T * (n * p * (1 - p))) @ x + np.diag(pull), slope)
         if np.abs(slope).max() < 1e-6 * n.sum():
             break
-    return Grammar(grammar.words, grammar.beginnings, at[:-1].tolist(), float(at[-1]))
+    return Grammar(grammar.words, grammar.beginnings, (HOLDS @ at[: len(PARTS)] + at[len(PARTS) : -1]).tolist(), float(at[-1]))
 
 
 def toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
