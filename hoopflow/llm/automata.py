@@ -11,27 +11,50 @@ import math
 from collections import Counter, deque
 from collections.abc import Iterable
 
-CLASSES = (("0123456789", "0"), ("abcdef", "a"), ("ghijklmnopqrstuvwxyz", "g"), ("ABCDEF", "A"), ("GHIJKLMNOPQRSTUVWXYZ", "G"))
-CLASS = {char: name for chars, name in CLASSES for char in chars}
-SIZE = {name: len(chars) for chars, name in CLASSES}
+CLASSES = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
+CLASS = {char: chars for chars in CLASSES for char in chars}
 END = ""
 PRIOR = 20
 
 
+def free_symbols(examples: Iterable[str]) -> dict[str, str]:
+    """The symbol of each letter and digit, which is the set of all characters
+    that stand in its place. Classes of characters that follow one another
+    about as often as chance has them share a symbol: in a random string digits
+    and letters alternate freely, and telling them apart would split its states
+    until each has seen one example."""
+    single, pairs = Counter[str](), Counter[tuple[str, str]]()
+    for example in examples:
+        classes = [CLASS.get(char, char) for char in example]
+        single.update(classes)
+        pairs.update(zip(classes, classes[1:]))
+    group = {chars: {chars} for chars in CLASSES}
+    for a in CLASSES:
+        for b in CLASSES:
+            usual = single[a] * single[b] / max(1, single.total())
+            if usual and group[a] is not group[b] and min(pairs[a, b], pairs[b, a]) > usual / 2:
+                group[a] |= group[b]
+                for other in group[b]:
+                    group[other] = group[a]
+    return {char: "".join(sorted(group[chars])) for char, chars in CLASS.items()}
+
+
 class Automaton:
     """States number from 0. ``moves[state][symbol]`` is the next state and
     ``counts[state][symbol]`` how many examples took that move; the empty
-    symbol ends a string. Symbols are character classes; other characters
-    stand for themselves."""
+    symbol ends a string. Symbols are sets of characters; those other than
+    letters and digits stand for themselves."""
 
     def __init__(self, examples: Iterable[str], confidence: float = 0.01):
         self.moves: list[dict[str, int]] = [{}]
         self.counts: list[Counter[str]] = [Counter()]
         self.limit = math.sqrt(0.5 * math.log(2 / confidence))
+        examples = list(examples)
+        self.symbols = free_symbols(examples)
         for example in examples:
             state = 0
             for char in example:
-                symbol = CLASS.get(char, char)
+                symbol = self.symbols.get(char, char)
                 self.counts[state][symbol] += 1
                 if symbol not in self.moves[state]:
                     self.moves[state][symbol] = len(self.moves)
@@ -93,12 +116,12 @@ class Automaton:
         state: int | None = 0
         total = 0.0
         for char in [*text, END]:
-            symbol = CLASS.get(char, char)
+            symbol = self.symbols.get(char, char)
             if state is None:
                 total += math.log(1e-3 / 64)
                 continue
             counts = self.counts[state]
-            size = SIZE.get(symbol, 1)
+            size = max(1, len(symbol))
             total += math.log((counts[symbol] / size + PRIOR / 64) / (counts.total() + PRIOR))
             state = self.moves[state].get(symbol)
         return total

@@ -62,16 +62,24 @@ class Formats:
     """Automata of the credential kinds and of ordinary long strings."""
 
     def __init__(self, secrets: dict[str, list[str]], ordinary: list[str], odds: float = 1e6):
-        self.kinds = {kind: Automaton(values) for kind, values in sorted(secrets.items()) if len(values) >= 20}
+        self.kinds = {kind: Automaton(values) for kind, values in sorted(secrets.items()) if values}
         self.ordinary = Automaton(ordinary or ["a"])
         self.least = math.log(odds)
 
     def is_secret(self, value: str) -> bool:
         """Whether some credential format explains ``value`` better than
         ordinary text by the wanted odds."""
-        if not self.kinds or value.isalpha() or value.isdigit():
-            return False  # a word or a number holds no format to tell it by
-        return max(one.log_likelihood(value) for one in self.kinds.values()) - self.ordinary.log_likelihood(value) >= self.least
+        if not self.kinds:
+            return False
+        ordinary = max(self.ordinary.log_likelihood(value), _as_plain_run(value))
+        return max(one.log_likelihood(value) for one in self.kinds.values()) - ordinary >= self.least
+
+
+def _as_plain_run(value: str) -> float:
+    """The log-likelihood of a number, or of a word in one case or two, whose
+    characters are drawn at random: any text holds these."""
+    size = 10 if value.isdigit() else 0 if not value.isalpha() else 26 if value.islower() or value.isupper() else 52
+    return -len(value) * math.log(size) if size else -math.inf
 
 
 def _first(values: set[str], most: int) -> set[str]:
@@ -84,7 +92,7 @@ def learn_formats(docs: DataFrame, max_values: int = 2_000) -> Formats:
     """Infer the formats from the strings in all documents: up to
     ``max_values`` distinct examples of each kind, the first in the order of a
     hash, reach the driver. Each task passes on no more than could be among
-    them. Kinds with fewer than 20 distinct examples have no automaton."""
+    them. A kind with few examples has an automaton that is sure of little."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, set[str]] = defaultdict(set)
