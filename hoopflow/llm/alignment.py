@@ -16,9 +16,9 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import lru_cache, reduce
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,15 +41,15 @@ def _byte_signs() -> dict[int, int]:
     return dict(zip(plain, plain)) | {256 + place: byte for place, byte in enumerate(others)}
 
 
-@dataclass(frozen=True)
-class Aligned:
+class Aligned(NamedTuple):
     """Tokens and groups of a piece of text. ``groups`` lists the ids of each
-    group as ``a1,a2|b1``; ``links`` holds, for each linked pair of tokens, the
+    group as ``a1,a2|b1;``; ``links`` holds, for each linked pair of tokens, the
     first id times 2**32 plus the second, as 64-bit integers."""
 
     n_a: int
     n_b: int
-    groups: tuple[str, ...]
+    n_groups: int
+    groups: str
     links: bytes
 
 
@@ -58,7 +58,7 @@ class Aligner:
     space, so a distinct word is aligned once. The cache starts afresh when it
     holds ``capacity`` words."""
 
-    def __init__(self, byte_level: str, sentence_pieces: str, capacity: int = 200_000):
+    def __init__(self, byte_level: str, sentence_pieces: str, capacity: int = 500_000):
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True  # their names in a text are ordinary text
         self.b = SentencePieceProcessor(model_file=sentence_pieces)
@@ -66,6 +66,7 @@ class Aligner:
         self.a_bytes = [(self.a.id_to_token(i) or "").translate(signs).encode("latin-1", "replace") for i in range(self.a.get_vocab_size())]
         self.b_bytes = [self._piece(i) for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, one)), np.int64) for one in (self.a_bytes, self.b_bytes))
+        self.names = np.array(list(map(str, range(max(len(self.a_bytes), len(self.b_bytes))))), object)
         self.known: dict[str, Aligned | None] = {}
         self.capacity = capacity
 
@@ -78,17 +79,18 @@ class Aligner:
         """Ids and ends, in bytes of ``text``, of its tokens in both
         vocabularies. None where the tokens don't spell the text."""
         found, body = self.a.encode(text, add_special_tokens=False), text.encode()
-        a, spans = np.array(found.ids, np.int64), np.array(found.offsets, np.int64).reshape(-1, 2)
+        a_ids, spans = found.ids, np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
         pieces = self.b.encode(text[1:], return_type="proto", num_threads=1).pieces
-        b, b_ends = np.array([piece.id for piece in pieces], np.int64), np.array([piece.end for piece in pieces], np.int64) + 1
-        if b"".join(map(self.a_bytes.__getitem__, found.ids)) != body or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != body:
+        b_ids, b_ends = [piece.id for piece in pieces], np.array([piece.end for piece in pieces], np.int64) + 1
+        if b"".join(map(self.a_bytes.__getitem__, a_ids)) != body or b"".join(map(self.b_bytes.__getitem__, b_ids)) != body:
             return None
+        a, b = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
         characters = np.flatnonzero(np.frombuffer(body, np.uint8) & 0xC0 != 0x80)
         a_ends = np.append(characters, len(body))[spans[:, 1]]
         inside = np.append(spans[1:, 0] < spans[:-1, 1], False)  # the next token begins in the same character
         a_ends = np.where(inside, np.cumsum(self.a_sizes[a]), a_ends)
-        b_bytes = np.append(b_ends[1:] == b_ends[:-1], False) | np.array([piece.begin == piece.end for piece in pieces], bool)
-        return a, a_ends, b, np.where(b_bytes, np.cumsum(self.b_sizes[b]), b_ends)
+        inside = np.diff(b_ends, prepend=1) == 0  # all but the last byte of a character cover nothing
+        return a, a_ends, b, np.where(inside, np.cumsum(self.b_sizes[b]), b_ends)
 
     def _align(self, words: list[str]) -> list[Aligned | None]:
         """Align words that each start with a space, all at once."""
@@ -105,29 +107,32 @@ class Aligner:
         partner = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first_b[a_group], times)
         links = np.repeat(a, times) << 32 | b[partner]
         first_link = np.append(0, np.cumsum(n_a * n_b))
-        a_text, b_text = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups = [f"{','.join(a_text[i : i + n])}|{','.join(b_text[j : j + m])}" for i, n, j, m in zip(*(one.tolist() for one in (first_a, n_a, first_b, n_b)))]
+        group = np.concatenate([2 * a_group, 2 * b_group + 1])
+        order = np.argsort(group, kind="stable")  # each group's first tokens, then its second ones
+        written = np.empty(2 * len(order), object)
+        written[::2] = self.names[np.concatenate([a, b])[order]]
+        step = np.diff(group[order], append=-1)
+        written[1::2] = np.array([",", "|", ";"], object)[np.where(step == 0, 0, np.where(group[order] % 2 == 0, 1, 2))]
+        written = written.tolist()
         last = np.searchsorted(cuts, np.cumsum([len(word.encode()) for word in words])) + 1  # words end where groups end
-        first_a, first_b = np.append(first_a, len(a)), np.append(first_b, len(b))
-        bounds = np.append(0, last)
-        at_a, at_b, at_link = first_a[bounds].tolist(), first_b[bounds].tolist(), first_link[bounds].tolist()
-        bounds = bounds.tolist()
+        at = np.append(0, last)
+        places = [np.append(one, end)[at].tolist() for one, end in ((first_a, len(a)), (first_b, len(b)), (first_link[:-1], len(links)))]
         return [
-            Aligned(at_a[i + 1] - at_a[i], at_b[i + 1] - at_b[i], tuple(groups[bounds[i] : bounds[i + 1]]), links[at_link[i] : at_link[i + 1]].tobytes())
-            for i in range(len(words))
+            Aligned(a1 - a0, b1 - b0, g1 - g0, "".join(written[2 * (a0 + b0) : 2 * (a1 + b1)]), links[l0:l1].tobytes())
+            for a0, a1, b0, b1, l0, l1, g0, g1 in zip(*(side for one in (*places, at.tolist()) for side in (one, one[1:])))
         ]
 
     def align_all(self, many: list[str]) -> list[list[Aligned] | None]:
         """The alignment of each whole text, in parts that follow one another.
         Empty for an empty text; None for one that the tokens of either
         vocabulary don't spell, such as one holding the sign for a space."""
-        words = [[" " + text] if odd_spaces(text) else words_of(" " + text)[1:] if text else [] for text in many]
+        odd = {" " + text for text in many if odd_spaces(text)}
+        words = [[" " + text] if " " + text in odd else words_of(" " + text)[1:] if text else [] for text in many]
         new = set(chain.from_iterable(words)).difference(self.known)
         if len(self.known) + len(new) > self.capacity:
             self.known.clear()
             new = set(chain.from_iterable(words))
-        alone = [word for word in new if odd_spaces(word[1:])]
-        joined = list(new.difference(alone))
+        alone, joined = new.intersection(odd), list(new.difference(odd))
         for some in [*([word] for word in alone), *(joined[at : at + 2000] for at in range(0, len(joined), 2000))]:
             self.known.update(zip(some, self._align(some)))
         found = [list(map(self.known.__getitem__, own)) for own in words]
@@ -163,10 +168,10 @@ def _align_rows(byte_level: str, sentence_pieces: str):
                 for doc_id, words in zip(part.column("doc_id").to_pylist(), aligner.align_all(list(texts(part)))):
                     row = {"doc_id": doc_id, "n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": "", "links": None}
                     if words:
-                        groups = list(chain.from_iterable([word.groups for word in words]))
-                        links = np.frombuffer(b"".join([word.links for word in words]), np.int64)
-                        row |= {"n_a": sum([word.n_a for word in words]), "n_b": sum([word.n_b for word in words]), "n_groups": len(groups), "n_links": len(links)}
-                        row |= {"groups_sha256": hashlib.sha256(";".join(groups).encode()).hexdigest(), "links": _pack(*np.unique(links, return_counts=True))}
+                        n_a, n_b, n_groups, groups, found = zip(*words)
+                        links = np.frombuffer(b"".join(found), np.int64)
+                        row |= {"n_a": sum(n_a), "n_b": sum(n_b), "n_groups": sum(n_groups), "n_links": len(links)}
+                        row |= {"groups_sha256": hashlib.sha256("".join(groups)[:-1].encode()).hexdigest(), "links": _pack(*np.unique(links, return_counts=True))}
                     rows.append(row)
                 yield pa.RecordBatch.from_pylist(rows, _ROW)
         _aligner.cache_clear()  # the worker lives on and serves other stages

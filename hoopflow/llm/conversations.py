@@ -193,8 +193,9 @@ def repair(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     planned = stage(turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "said").mapInArrow(_plan_all, _PLAN_SQL), "planned-repairs")
     texts = told.groupBy("said").agg(F.first("text").alias("text"))  # a repeated turn is never kept twice
     kept = planned.select("conv_id", F.posexplode("turns").alias("place", "turn")).select("conv_id", "place", "turn.*")
-    repaired = kept.join(texts, "said", "left").select("conv_id", "place", "edit", "role", F.coalesce("text", F.lit("")).alias("text"))
-    return planned.drop("turns"), repaired
+    columns = ["conv_id", "place", "edit", "role", "text"]
+    inserted = kept.where("said IS NULL").withColumn("text", F.lit("")).select(columns)
+    return planned.drop("turns"), kept.join(texts, "said").select(columns).unionByName(inserted)
 
 
 def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,7 +56,7 @@ def test_groups_follow_the_bytes_of_odd_texts():
     for _ in range(1500):
         text = "".join(rng.choices(ODD, k=rng.randint(0, 8)))
         found = aligner.align_all([text, "the word"])[0] or []
-        assert ";".join(group for word in found for group in word.groups) == written(groups_by_bytes(text)), repr(text)
+        assert "".join(word.groups for word in found)[:-1] == written(groups_by_bytes(text)), repr(text)
 
 
 @pytest.mark.parametrize("block", [7, 10**6])
