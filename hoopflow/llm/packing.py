@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopflow.llm.corpus import documents, texts
-from hoopflow.llm.encoding import END, encoder, vocabulary
+from hoopflow.llm.encoding import END, encoder, frees_memory, vocabulary
 from hoopflow.session import stage
 
 _PIECE = pa.schema([(name, pa.int64()) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "likeness")] + [("ids", pa.binary())])
@@ -37,10 +37,10 @@ def _encode(vocabulary_path: str, window: int, with_ids: bool):
         n_docs, in_docs = 0, np.zeros(words.tokenizer.get_vocab_size(), np.int64)
         sequence = TaskContext.get().partitionId() << 33  # even: full by one document
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part, rows = batch.slice(at, 500), []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), texts(part)):
-                    ids = words.encode(text) + END
+            for at in range(0, batch.num_rows, 200):
+                part, rows = batch.slice(at, 200), []
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode_all(list(texts(part)))):
+                    ids += END
                     distinct = np.unique(np.frombuffer(ids, "<u4"))
                     in_docs[distinct] += 1
                     n_docs += 1
@@ -56,10 +56,9 @@ def _encode(vocabulary_path: str, window: int, with_ids: bool):
                             row["ids"] = pack.compress(piece)
                         rows.append(row)
                 yield pa.RecordBatch.from_pylist(rows, _PIECE)
-        words.known.clear()  # the worker lives on and serves other stages
         yield pa.RecordBatch.from_pylist([{"start": -1, "length": n_docs, "ids": pack.compress(in_docs.tobytes())}], _PIECE)
 
-    return encode
+    return frees_memory(encode)
 
 
 def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,15 +86,14 @@ class Shard:
         self.postings = np.searchsorted(self.term[order], np.arange(len(idf) + 1))
         self.unused = np.ones(len(pieces), bool)
 
-    def neighbours(self, seed: int, terms: int = 16, most: int = 64) -> list[int]:
-        """Unused pieces that share the seed's ``terms`` weightiest ids, the
-        best ``most`` of them, best first."""
-        own = slice(self.first[seed], self.first[seed + 1])
-        query = self.term[own][np.argsort(-self.weight[own], kind="stable")[:terms]]
-        scores = np.zeros(len(self.unused))
-        for term in query.tolist():
-            posted = slice(self.postings[term], self.postings[term + 1])
-            scores[self.posted[posted]] += self.posted_weight[posted]  # a term lists a piece once
+    def neighbours(self, seed: int, most: int = 64) -> list[int]:
+        """Unused pieces that share ids with the seed, the best ``most`` of
+        them, best first."""
+        terms = self.term[self.first[seed] : self.first[seed + 1]]
+        starts, ends = self.postings[terms], self.postings[terms + 1]
+        sizes = ends - starts
+        at = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())  # the places of all their postings
+        scores = np.bincount(self.posted[at], self.posted_weight[at], len(self.unused))
         found = np.flatnonzero((scores > 0) & self.unused)
         if len(found) > most:
             found = found[np.argpartition(-scores[found], most)[:most]]
@@ -165,7 +163,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.set_column(batch.schema.get_field_index("ids"), "ids", ids)
 
 
-def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = 2048, with_ids: bool = True, shard_tokens: int = 2_000_000) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = 2048, with_ids: bool = True, shard_tokens: int = 1_000_000) -> DataFrame:
     """Pack every document, encoded and ended with id 1, into sequences of at
     most ``window`` ids. One row per piece of a document: ``doc_id``,
     ``start`` and ``length`` in the document's ids, their ``ids_crc32``,
@@ -189,7 +187,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, window: int = 2048, wi
     parts = encoded.where("start >= 0 AND sequence_id IS NULL")
     n_parts, n_ids = parts.agg(F.count("*"), F.sum("length")).first()
     shards = max(1, math.ceil((n_ids or 0) / shard_tokens))
-    packed = parts.repartitionByRange(shards, "likeness", "doc_id", "start").mapInArrow(_pack(idf, (n_ids or 1) / max(1, n_parts), window, with_ids), _PIECE_SQL)
+    packed = parts.repartitionByRange(shards, "likeness", "doc_id", "start").sortWithinPartitions("likeness", "doc_id", "start", "ids").mapInArrow(_pack(idf, (n_ids or 1) / max(1, n_parts), window, with_ids), _PIECE_SQL)
     if with_ids:
         full = full.mapInArrow(_unpack, _PIECE_SQL)
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]

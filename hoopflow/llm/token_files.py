@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopflow.llm.corpus import documents, texts
-from hoopflow.llm.encoding import END, encoder, vocabulary
+from hoopflow.llm.encoding import END, encoder, frees_memory, vocabulary
 from hoopflow.session import run_folder, stage
 
 ENTRY = np.dtype([("doc_id", "<i8"), ("place", "<u8"), ("size", "<u4"), ("n_ids", "<u4"), ("crc32", "<u4")])
 TAIL = struct.Struct("<QII8s")
 MAGIC, SKIPPED = b"TOKENS01", 0x184D2A5E
+NO_ID = -(1 << 63)  # stands for a missing id in the seek table
 
 
 class TokenFile:
@@ -45,11 +46,11 @@ class TokenFile:
         self.entries: list[tuple[int, int, int, int, int]] = []
         self.place, self.id_bytes = 0, id_bytes
 
-    def add(self, doc_id: int, ids: bytes) -> None:
+    def add(self, doc_id: int | None, ids: bytes) -> None:
         body = ids if self.id_bytes == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes()
         frame = self.frames.compress(body)
         self.out.write(frame)
-        self.entries.append((doc_id, self.place, len(frame), len(ids) // 4, zlib.crc32(ids)))
+        self.entries.append((NO_ID if doc_id is None else doc_id, self.place, len(frame), len(ids) // 4, zlib.crc32(ids)))
         self.place += len(frame)
 
     def close(self) -> None:
@@ -71,7 +72,7 @@ def read_seek_table(file: pa.NativeFile) -> tuple[np.ndarray, int]:
     return np.frombuffer(body, ENTRY), id_bytes
 
 
-def read_documents(uri: str, doc_ids: Collection[int] | None = None) -> Iterator[tuple[int, np.ndarray]]:
+def read_documents(uri: str, doc_ids: Collection[int] | None = None) -> Iterator[tuple[int | None, np.ndarray]]:
     """(doc_id, ids) of the documents in one file, or of those asked for,
     whose frames alone are read. Raises where a checksum doesn't match."""
     filesystem, path = FileSystem.from_uri(uri)
@@ -85,7 +86,7 @@ def read_documents(uri: str, doc_ids: Collection[int] | None = None) -> Iterator
             ids = np.frombuffer(body, f"<u{id_bytes}").astype("<u4")
             if len(ids) != n_ids or zlib.crc32(ids.tobytes()) != crc:
                 raise ValueError(f"document {doc_id} in {uri} is damaged")
-            yield doc_id, ids
+            yield None if doc_id == NO_ID else doc_id, ids
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str) -> DataFrame:
@@ -97,27 +98,28 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str) -> Dat
     Documents are dealt out by ranges of ids, so the files in order of
     ``first_id`` hold the corpus in ascending order. Null texts count as
     empty. Rows that repeat an id are written one after the other; rows
-    without an id can't be looked up and raise an error. A task that runs
+    without an id come first and can only be read in order. A task that runs
     again writes a new file, and only files in the list count."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, file, uri = encoder(vocabulary_path), None, f"{folder}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.ids.zst"
         id_bytes = 2 if words.tokenizer.get_vocab_size() <= 65536 else 4
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
-                if file is None:
-                    filesystem, path = FileSystem.from_uri(uri)
-                    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                    file = TokenFile(filesystem, path, id_bytes)
-                file.add(doc_id, words.encode(text) + END)
-        words.known.clear()  # the worker lives on and serves other stages
+            if file is None and batch.num_rows:
+                filesystem, path = FileSystem.from_uri(uri)
+                filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                file = TokenFile(filesystem, path, id_bytes)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode_all(list(texts(part)))):
+                    file.add(doc_id, ids + END)
         if file is not None:
             file.close()
             row = {"uri": uri, "first_id": file.entries[0][0], "n_docs": len(file.entries), "n_ids": sum(entry[3] for entry in file.entries)}
             yield pa.RecordBatch.from_pylist([row])
 
     files = stage(
-        docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(write, "uri string, first_id long, n_docs long, n_ids long"),
+        docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(frees_memory(write), "uri string, first_id long, n_docs long, n_ids long"),
         "token-files",
     )
     before = Window.orderBy("first_id", "uri").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
@@ -133,8 +135,9 @@ def token_digests(files: DataFrame) -> DataFrame:
         for batch in batches:
             for uri, start in zip(batch.column("uri").to_pylist(), batch.column("start").to_pylist()):
                 rows = [(doc_id, len(ids), zlib.crc32(ids.tobytes())) for doc_id, ids in read_documents(uri)]
-                doc_ids, sizes, sums = (np.array(column, np.int64) for column in zip(*rows))
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, (doc_ids, start + np.cumsum(sizes) - sizes, sizes, sums))), ["doc_id", "start", "n_tokens", "ids_crc32"])
+                doc_ids = pa.array([row[0] for row in rows], pa.int64())
+                sizes, sums = (np.array(column, np.int64) for column in list(zip(*rows))[1:])
+                yield pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, (start + np.cumsum(sizes) - sizes, sizes, sums))], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     return files.select("uri", "start").repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 

@@ -12,35 +12,36 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hoopflow.llm.encoding import WordEncoder, vocabulary
-from hoopflow.llm.packing import pack_documents
+from hoopflow.llm.encoding import END, WordEncoder, vocabulary
+from hoopflow.llm.packing import Shard, pack_documents
 from hoopflow.llm.token_files import read_documents, token_digests, write_token_files
 
 NAMES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-TRICKY = ["a", "É", "'s", "'T", "n't", ".", ",", " ", "  ", "\n", "\n\n", "\t", "12", "²", "_", "-", "The", "<|endoftext|>", "İ", "Σ", "中", "é", "\xa0", "\x1c", "\0", "!?"]
+TRICKY = ["a", "É", "'s", "'T", "n't", ".", ",", " ", "  ", "\n", "\n\n", "\t", "12", "²", "_", "-", "The", "<|endoftext|>", "İ", "Σ", "中", "é", "\xa0", "\x1c", "\0", "!?", "###", "\u0301", "<", "|", "ª", "ß", "\x85"]
 SCHEMA = "doc_id long, text string, length string, ids int"
 ENCODERS = {name: WordEncoder(vocabulary(name), capacity=50) for name in NAMES}
 
 
+TOKENIZERS = {name: Tokenizer.from_file(vocabulary(name)) for name in NAMES}
+
+
 def plain_ids(name, text):
-    tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
-    return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+    return np.array([*TOKENIZERS[name].encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 
 
 @pytest.mark.parametrize("name", NAMES)
 @settings(deadline=None, max_examples=300)
 @given(parts=st.lists(st.sampled_from(TRICKY), max_size=12))
 def test_word_cache_gives_the_ids_of_the_whole_text(name, parts):
-    encoder, text = ENCODERS[name], "".join(parts)
-    assert encoder.encode(text) == encoder.direct([text])[0]
+    text = "".join(parts)
+    assert ENCODERS[name].encode_all([text, "a b"])[0] + END == plain_ids(name, text).tobytes()
 
 
 def made_up_texts():
     rng = random.Random(2)
     words = [f"{a}{b}" for a in "bdfgklm" for b in ("an", "ello", "iri", "ost")]
     lengths = [1, 5, 40, 90, 700, 3000, 12, 64, 33]
-    return [None, "", "same text", "same text", *(" ".join(rng.choices(words, k=n)) for n in lengths)]
+    return [None, "", "same text", "same text", "a name <|endoftext|> of a special token", *(" ".join(rng.choices(words, k=n)) for n in lengths)]
 
 
 def test_token_files_round_trip(spark, scratch):
@@ -60,6 +61,13 @@ def test_token_files_round_trip(spark, scratch):
     assert token_digests(write_token_files(docs.limit(0), f"{scratch}/none", vocabulary(NAMES[1]))).collect() == []
 
 
+def test_token_files_of_repeated_and_missing_ids(spark, scratch):
+    docs = spark.createDataFrame([(5, "a b", "x", None), (None, "c", "x", None), (5, "a b", "x", None), (None, None, "x", None)], SCHEMA)
+    got = token_digests(write_token_files(docs, f"{scratch}/ids", vocabulary(NAMES[1]))).orderBy("start").collect()
+    assert [row.doc_id for row in got] == [None, None, 5, 5]
+    assert sorted(row.n_tokens for row in got) == [1, 2, 3, 3] and got[-1].start == got[-2].start + 3
+
+
 def test_damaged_token_files_are_noticed(spark, scratch):
     docs = spark.createDataFrame([(1, "some text " * 50, None, None)], SCHEMA)
     uri = write_token_files(docs, f"{scratch}/ids", vocabulary(NAMES[1])).first().uri
@@ -97,6 +105,24 @@ def test_packed_sequences_hold_every_id_once(spark, shard_tokens):
     assert pack_documents(docs.limit(0), vocabulary(NAMES[0])).collect() == []
 
 
+def test_neighbours_are_ranked_by_bm25():
+    rng = np.random.default_rng(1)
+    pieces = [rng.zipf(1.5, rng.integers(1, 60)) % 40 for _ in range(50)]
+    idf, average = rng.random(40) + 0.1, float(np.mean(list(map(len, pieces))))
+    shard = Shard(pieces, idf, average)
+    shard.unused[7] = False
+
+    def score(seed, piece):  # the usual formula, term by term
+        times = {term: int((piece == term).sum()) for term in set(pieces[seed].tolist())}
+        return sum(idf[term] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(piece) / average)) for term, n in times.items())
+
+    for seed in (0, 3, 20):
+        scores = [score(seed, piece) for piece in pieces]
+        wanted = [i for i in sorted(range(50), key=lambda i: (-round(scores[i], 9), i)) if scores[i] > 0 and i != 7]
+        assert [round(scores[i], 9) for i in shard.neighbours(seed)] == [round(scores[i], 9) for i in wanted]
+        assert len(shard.neighbours(seed, 5)) == 5
+
+
 def test_packing_joins_documents_that_share_rare_words(spark):
     topics = ["copper kettle boils", "violin sonata plays", "glacier moraine melts"]
     docs = spark.createDataFrame([(i, (topics[i % 3] + " ") * 5, None, None) for i in range(12)], SCHEMA)
