@@ -33,15 +33,17 @@ def stripped(name: str) -> Column:
 
 
 def whole_number(text: Column, kind: str = "bigint") -> Column:
-    """A JSON number's text as an integer type, ``101.0`` included; null
-    unless it is whole."""
+    """A JSON number's text as an integer type, ``101.0`` and ``1e3`` included;
+    null unless it is whole."""
     whole = F.when(text.rlike(r"^-?\d+\.0+$"), F.substring_index(text, ".", 1))
-    return F.coalesce(text.try_cast(kind), whole.try_cast(kind))
+    scaled = F.when(text.rlike(r"^-?\d+(\.\d+)?[eE][+-]?\d+$"), text.try_cast("decimal(38,18)"))
+    return F.coalesce(text.try_cast(kind), whole.try_cast(kind), F.when(scaled == F.floor(scaled), scaled.try_cast(kind)))
 
 
 def float32(text: Column) -> Column:
-    """A JSON number's text as the nearest 32-bit float; null otherwise."""
-    return text.try_cast("float")
+    """A JSON number's text as the nearest 32-bit float; null otherwise.  The
+    casts also read ``NaN``, ``Infinity`` and ``1.5d``, which end in a letter."""
+    return F.when(F.right(text, F.lit(1)).between("0", "9"), text.try_cast("float"))
 
 
 def sha256_hex(text: Column) -> Column:

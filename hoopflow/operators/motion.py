@@ -3,8 +3,8 @@ distance, possession, shots, court cells, lineups and spacing.
 
 Everything starts from :func:`frames`, which reduces the fact to one row per
 game, period, clock, team and player with mean coordinates, so frames
-repeated across plays or loads count once.  That reduction is a grouping
-with map-side partial aggregation: repeats are folded before the shuffle.
+repeated across plays or loads count once.  The fact is shuffled once, by game
+and period, for this and all that follows within a period.
 
 Per-frame questions (who holds the ball, who is the nearest opponent, how
 spread out a team is) are answered by gathering a frame's entities into an
@@ -42,9 +42,13 @@ HOLD_MAX_HEIGHT = 8.0
 def frames(location: DataFrame) -> DataFrame:
     """One row per game, period, clock, team and player, with the mean of its
     rows' coordinates (``x``, ``y``, ``z`` as doubles).  Rows missing any key
-    or x-y coordinate are ignored."""
+    or x-y coordinate are ignored.
+
+    The rows are shuffled by game and period first: later groupings by frame
+    and windows over a period then need no exchange of their own."""
     return (
         present(location.select(*ENTITY_KEYS, "location_x", "location_y", "location_z"), *ENTITY_KEYS, "location_x", "location_y")
+        .repartition("game_id", "period")
         .groupBy(*ENTITY_KEYS)
         .agg(
             F.avg("location_x").alias("x"),

@@ -1,5 +1,5 @@
 """Plays read from the tracking fact: frames ready to be drawn, who guarded whom,
-the play-by-play, gapless tracking, and what a new delivery would change.
+on-ball screens, the play-by-play, gapless tracking, and what a new delivery would change.
 
 As in :mod:`hoopflow.operators.motion`, a frame's entities are gathered into an
 array, which the sport bounds, and windows cover one game period at most.
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopflow.operators.motion import BALL, ENTITY_KEYS, FRAME_KEYS, ball_holders, frame_entities, frames, holder, shot_attempts
+from hoopflow.operators.motion import BALL, ENTITY_KEYS, FRAME_KEYS, STEP_SECONDS, ball_holders, frame_entities, frames, holder, shot_attempts
 from hoopflow.operators.quality import FRAME_SECONDS, present
 
 
@@ -60,6 +60,11 @@ def play_frames(location: DataFrame, players: DataFrame, teams: DataFrame) -> Da
     )
 
 
+def _distance(a: Column, b: Column) -> Column:
+    """Feet between two entities on the floor."""
+    return F.sqrt((a["x"] - b["x"]) * (a["x"] - b["x"]) + (a["y"] - b["y"]) * (a["y"] - b["y"]))
+
+
 def defensive_matchups(location: DataFrame) -> DataFrame:
     """Per attacker and defender, over all games: in how many games and frames
     the defender was the opponent nearest to the attacker while the attacker's
@@ -68,9 +73,6 @@ def defensive_matchups(location: DataFrame) -> DataFrame:
     holder or without defenders count for nobody."""
     held = frame_entities(frames(location)).select("game_id", "entities", holder(F.col("entities")).alias("h")).filter("h IS NOT NULL")
 
-    def distance(a: Column, b: Column) -> Column:
-        return F.sqrt((a["x"] - b["x"]) * (a["x"] - b["x"]) + (a["y"] - b["y"]) * (a["y"] - b["y"]))
-
     players = held.withColumn("entities", F.filter("entities", lambda e: e["player_id"] != BALL))
     attack = F.filter("entities", lambda e: e["team_id"] == F.col("h.team_id"))
     defence = F.filter("entities", lambda e: e["team_id"] != F.col("h.team_id"))
@@ -80,7 +82,7 @@ def defensive_matchups(location: DataFrame) -> DataFrame:
         lambda a: F.struct(
             a["player_id"].alias("attacker_id"),
             ((a["player_id"] == F.col("h.player_id")) & (a["team_id"] == F.col("h.team_id"))).alias("on_ball"),
-            F.array_min(F.transform("defence", lambda d: F.struct(distance(a, d).alias("d"), d["player_id"].alias("player_id"), d["team_id"].alias("team_id")))).alias("by"),
+            F.array_min(F.transform("defence", lambda d: F.struct(_distance(a, d).alias("d"), d["player_id"].alias("player_id"), d["team_id"].alias("team_id")))).alias("by"),
         ),
     )
     pairs = split.filter(F.size("defence") > 0).select("game_id", F.inline(guarded))
@@ -91,6 +93,62 @@ def defensive_matchups(location: DataFrame) -> DataFrame:
     )
 
 
+def ball_screens(location: DataFrame, at_defender: float = 3.0, at_holder: float = 10.0) -> DataFrame:
+    """On-ball screens: runs of frames, at most 0.1 seconds apart, in which the
+    same teammate of the same ball holder stands nearest to the holder's
+    defender, within ``at_defender`` feet of the defender and ``at_holder`` feet of the holder.
+    Ties go to the smaller player id.  ``switched`` tells whether another
+    defender guards the holder when this touch of the ball ends.
+
+    Every step after the gathering of frames works within one game period, so
+    the numbering of touches and of screens share one exchange."""
+    held = frame_entities(frames(location)).select(*FRAME_KEYS, "entities", holder(F.col("entities")).alias("h")).filter("h IS NOT NULL")
+
+    def nearest(side: Column, to: Column) -> Column:
+        def measured(e: Column) -> Column:
+            return F.struct(_distance(e, to).alias("d"), *[e[name].alias(name) for name in ("player_id", "team_id", "x", "y")])
+
+        return F.array_min(F.transform(side, measured))
+
+    players = F.filter("entities", lambda e: e["player_id"] != BALL)
+    own = F.filter("players", lambda e: e["team_id"] == F.col("h.team_id"))
+    found = (
+        held.withColumn("players", players)
+        .withColumn("at", F.get(F.filter(own, lambda e: e["player_id"] == F.col("h.player_id")), 0))
+        .withColumn("guard", nearest(F.filter("players", lambda e: e["team_id"] != F.col("h.team_id")), F.col("at")))
+        .withColumn("mate", nearest(F.filter(own, lambda e: e["player_id"] != F.col("h.player_id")), F.col("guard")))
+    )
+    screener = F.when((F.col("mate.d") <= at_defender) & (_distance(F.col("mate"), F.col("at")) <= at_holder), F.col("mate.player_id"))
+    told = found.select(*FRAME_KEYS, "h.team_id", F.col("h.player_id").alias("handler_id"), F.col("guard.player_id").alias("defender_id"), screener.alias("screener_id"))
+
+    period = Window.partitionBy("game_id", "period").orderBy(F.col("game_clock").desc())
+    so_far = period.rowsBetween(Window.unboundedPreceding, 0)
+
+    def runs(df: DataFrame, name: str, new: Column) -> DataFrame:
+        return df.withColumn("new", F.coalesce(new.cast("int"), F.lit(1))).withColumn(name, F.sum("new").over(so_far))
+
+    handler, pair = F.struct("team_id", "handler_id"), F.struct("team_id", "handler_id", "screener_id")
+    touches = runs(told, "touch", F.lag(handler).over(period) != handler)
+    touch = Window.partitionBy("game_id", "period", "touch").orderBy(F.col("game_clock").desc()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last = touches.withColumn("last_defender", F.last("defender_id", ignorenulls=True).over(touch)).filter("screener_id IS NOT NULL")
+    gap = F.lag("game_clock").over(period).cast("double") - F.col("game_clock").cast("double")
+    screens = runs(last, "screen", (F.lag(pair).over(period) != pair) | (gap > STEP_SECONDS))
+    return (
+        screens.groupBy("game_id", "period", "screen", "team_id", "handler_id", "screener_id")
+        .agg(
+            F.max("game_clock").alias("start_clock"),
+            F.min("game_clock").alias("end_clock"),
+            F.max_by("defender_id", "game_clock").alias("defender_id"),
+            F.min_by("last_defender", "game_clock").alias("last_defender"),
+            F.count("*").alias("frames"),
+        )
+        .select(
+            "game_id", "period", "start_clock", "end_clock", "team_id", "handler_id", "screener_id", "defender_id",
+            (F.col("last_defender") != F.col("defender_id")).alias("switched"), "frames",
+        )
+    )
+
+
 def play_by_play(location: DataFrame, players: DataFrame) -> DataFrame:
     """One row per touch: a run of held frames of one game period with the same
     holder and no shot between, and how it ended: ``shot``, ``pass`` to a

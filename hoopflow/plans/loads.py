@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from hoopflow.functions.scalars import archive_name, sha256_hex, stripped
 from hoopflow.operators import dimensions, games, plays, quality, sinks, stored, tracking
+from hoopflow.operators.compaction import merge_small_files
 from hoopflow.operators.database import Target, append_once, differences, replace_games
 from hoopflow.operators.ledger import detect_new_urls
 from hoopflow.plans.ingest import VALID_FILES_CTE
 from hoopflow.schemas import STORED, TEAMS
 from hoopflow.session import run_folder, stage, table
-from hoopflow.sources.folder import landing_folder
+from hoopflow.sources.folder import landing_folder, move_files
 from hoopflow.sources.landing import current_game_files, latest_per_path
 from hoopflow.sources.stored import read_stored
 
@@ -233,7 +234,7 @@ def ingest_new_archives(
     rest = ledger_rows(delivered.withColumn("reason", F.lit(None).cast("string")), links).join(written, ["path", "content_sha256"], "left_anti")
     rest.select(written.columns).write.mode("append").parquet(os.path.join(store, "ingest_log"))
     if archive is not None:
-        stage(delivered.select("uri", "path").mapInPandas(_move_files(archive), "path string, moved boolean"), "retired-files")
+        stage(delivered.select("uri", "path").mapInPandas(move_files(archive), "path string, moved boolean"), "retired-files")
     return written
 
 
@@ -262,34 +263,6 @@ def upsert_teams_into(spark: SparkSession, files: DataFrame, store: str, databas
     return read_stored(spark, path, "team_data")
 
 
-def _move_files(archive: str):
-    """A ``mapInPandas`` function moving each ``uri`` to ``archive/<path>``
-    with the file system the URI names (local, HDFS, S3, ...).  A task that
-    runs again takes files it has already moved as done."""
-
-    def move(batches):
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        for batch in batches:
-            done = []
-            for uri, rel in zip(batch["uri"], batch["path"]):
-                source = uri
-                if uri.startswith("file:/") and not uri.startswith("file:///"):
-                    source = "file:///" + uri[len("file:/"):]
-                filesystem, src = pafs.FileSystem.from_uri(source)
-                target = archive.rstrip("/") + "/" + rel
-                _, dst = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
-                filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-                here, there = filesystem.get_file_info([src, dst])
-                if here.type != pafs.FileType.NotFound or there.type == pafs.FileType.NotFound:
-                    filesystem.move(src, dst)
-                done.append(rel)
-            yield pd.DataFrame({"path": done, "moved": [True] * len(done)})
-
-    return move
-
-
 def load_and_retire(
     spark: SparkSession, landing: str, archive: str, store: str, database: tuple[str, dict[str, str]] | None = None
 ) -> DataFrame:
@@ -300,7 +273,19 @@ def load_and_retire(
     moves nothing.  Returns the moved paths."""
     parsed = load_into(current_game_files(landing_folder(spark, landing)), store, database)
     moved = parsed.filter(F.col("reason").isNull()).select("uri", "path")
-    return stage(moved.mapInPandas(_move_files(archive), "path string, moved boolean"), "retired-files")
+    return stage(moved.mapInPandas(move_files(archive), "path string, moved boolean"), "retired-files")
+
+
+def compact_store(spark: SparkSession, store: str) -> DataFrame:
+    """Merge the small files that game-by-game appends leave in the three
+    tables of ``store`` (see :func:`merge_small_files`), and report each table's
+    rows and files.  The replaced files stay in ``store/_compaction``."""
+    report = []
+    for name in STORED:
+        path = os.path.join(store, name)
+        files = merge_small_files(spark, path, os.path.join(store, "_compaction", name))
+        report.append((name, read_stored(spark, path, name).count(), *files))
+    return spark.createDataFrame(report, "table_name string, rows bigint, files_before bigint, files_after bigint, bytes_after bigint")
 
 
 # Reference SQL (DuckDB dialect, the tables registered as views under their

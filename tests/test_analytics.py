@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from hoopflow.operators import motion
+from hoopflow.operators import motion, plays
 from hoopflow.plans import ingest, movement, stored_tables
+from hoopflow.session import table
 from tests.compare import duck
 from tests.conftest import data_dir
 
@@ -137,3 +138,13 @@ def test_conform_schema_counts(spark, folder):
     assert got[("location_data", "team_id")][0] == fact_rows
     teams = ingest.game_teams(spark, root).count()
     assert got[("team_data", "game_id")] == (teams, 0)
+
+
+@pytest.mark.parametrize("job", [motion.player_speed_stats, motion.possession_runs, motion.team_spacing, plays.ball_screens])
+def test_fact_is_shuffled_once(spark, job):
+    """Past the shuffle by game and period, only aggregates may be exchanged."""
+    location = table(spark, data_dir("odd"), "location_data")
+    plan = job(location)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in exchanges) == 1
+    assert len(exchanges) <= 2, plan

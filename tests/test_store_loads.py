@@ -12,7 +12,7 @@ import pytest
 from hoopflow.operators import sinks
 from hoopflow.operators.database import differences, reconcile
 from hoopflow.plans import loads
-from hoopflow.sources.folder import landing_folder
+from hoopflow.sources.folder import landing_folder, move_files
 from hoopflow.sources.landing import current_game_files
 from hoopflow.sources.stored import read_stored
 
@@ -65,7 +65,7 @@ def test_moving_again_takes_moved_files_as_done(scratch):
     _land(f"{scratch}/landing", "a.json", "0000000001")
     files = pd.DataFrame({"uri": [f"file://{scratch}/landing/a.json"], "path": ["a.json"]})
     for _ in range(2):
-        assert next(loads._move_files(f"{scratch}/archive")(iter([files])))["moved"].tolist() == [True]
+        assert next(move_files(f"{scratch}/archive")(iter([files])))["moved"].tolist() == [True]
     assert os.path.exists(f"{scratch}/archive/a.json")
 
 

@@ -10,7 +10,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from hoopflow.functions.scalars import float32, whole_number
 from hoopflow.operators import dimensions, games, tracking
 from hoopflow.sources.landing import current_game_files
 
@@ -177,3 +179,13 @@ def test_whole_numbers_may_have_a_point(spark):
     doc = json.dumps({**GOOD, "events": [_play("1", [_moment(720.0, [[101.0, 1.0, 1.5, 2.5, 0], [101.5, 2, 0, 0, 0]])])]})
     rows = tracking.tracking_points(games.valid_games(games.parse_games(_files(spark, [("g.json", doc)])))).collect()
     assert {(r["team_id"], r["player_id"]) for r in rows} == {(101, 1), (None, 2)}
+
+
+def test_casts_take_numbers_only(spark):
+    texts = ["7", "7.0", "1e3", "1.5e1", "1.5", "2.5e0", "-0.25", "NaN", "Infinity", "1.5d", "2f", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = {r.t: (r.whole, r.real) for r in df.select("t", whole_number(F.col("t")).alias("whole"), float32(F.col("t")).alias("real")).collect()}
+    assert rows == {
+        "7": (7, 7.0), "7.0": (7, 7.0), "1e3": (1000, 1000.0), "1.5e1": (15, 15.0), "1.5": (None, 1.5), "2.5e0": (None, 2.5), "-0.25": (None, -0.25),
+        "NaN": (None, None), "Infinity": (None, None), "1.5d": (None, None), "2f": (None, None), "": (None, None), None: (None, None),
+    }
