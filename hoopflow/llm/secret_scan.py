@@ -13,6 +13,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -124,11 +125,16 @@ def secret_spans(docs: DataFrame, formats: Formats) -> DataFrame:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("value", pa.string())]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scored = lru_cache(maxsize=2**17)(formats.is_secret)  # most strings are words that recur
+
+        def is_secret(value: str) -> bool:
+            return scored(value) if len(value) <= 64 else formats.is_secret(value)
+
         for batch in batches:
             rows = []
             for text in texts(batch):
                 spans = stated_spans(text)
-                spans += [(m.start(), m.end(), "format", m[0]) for m in candidates(text, spans) if formats.is_secret(m[0])]
+                spans += [(m.start(), m.end(), "format", m[0]) for m in candidates(text, spans) if is_secret(m[0])]
                 rows.append([dict(zip(("start", "end", "kind", "value"), span)) for span in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(rows, kind)], ["doc_id", "secrets"])
 
