@@ -148,3 +148,13 @@ def test_fact_is_shuffled_once(spark, job):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("REPARTITION_BY_COL" in line for line in exchanges) == 1
     assert len(exchanges) <= 2, plan
+
+
+def test_tasks_grow_with_the_fact(spark, monkeypatch):
+    monkeypatch.setattr(motion, "TASK_ROWS", 100, raising=False)
+    rows = spark.range(5000).selectExpr(
+        "CAST(id % 500 AS STRING) AS game_id", "CAST(id % 4 AS INT) AS period", "CAST(id AS FLOAT) AS game_clock", "id % 3 AS team_id", "id AS player_id",
+        *[f"CAST(1 AS FLOAT) AS location_{axis}" for axis in "xyz"],
+    )
+    assert motion.frames(rows).rdd.getNumPartitions() == 51
+    assert motion._tasks(1_000_000_000, 8) == 401
