@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopflow.operators.motion import BALL, ENTITY_KEYS, FRAME_KEYS, STEP_SECONDS, ball_holders, frame_entities, frames, holder, shot_attempts
+from hoopflow.operators.motion import BALL, ENTITY_KEYS, FRAME_KEYS, STEP_SECONDS, ball_holders, frame_entities, frames, given, holder, shot_attempts
 from hoopflow.operators.quality import FRAME_SECONDS, present
 
 
@@ -71,21 +71,20 @@ def defensive_matchups(location: DataFrame) -> DataFrame:
     team held the ball, how often the attacker held it, and their mean distance
     in feet.  Ties go to the smaller player id, then team id.  Frames without a
     holder or without defenders count for nobody."""
-    held = frame_entities(frames(location)).select("game_id", "entities", holder(F.col("entities")).alias("h")).filter("h IS NOT NULL")
-
-    players = held.withColumn("entities", F.filter("entities", lambda e: e["player_id"] != BALL))
-    attack = F.filter("entities", lambda e: e["team_id"] == F.col("h.team_id"))
-    defence = F.filter("entities", lambda e: e["team_id"] != F.col("h.team_id"))
-    split = players.select("game_id", "h", attack.alias("attack"), defence.alias("defence"))
-    guarded = F.transform(
-        "attack",
-        lambda a: F.struct(
-            a["player_id"].alias("attacker_id"),
-            ((a["player_id"] == F.col("h.player_id")) & (a["team_id"] == F.col("h.team_id"))).alias("on_ball"),
-            F.array_min(F.transform("defence", lambda d: F.struct(_distance(a, d).alias("d"), d["player_id"].alias("player_id"), d["team_id"].alias("team_id")))).alias("by"),
-        ),
-    )
-    pairs = split.filter(F.size("defence") > 0).select("game_id", F.inline(guarded))
+
+    def guarded(h: Column) -> Column:
+        players = F.filter("entities", lambda e: e["player_id"] != BALL)
+        attack = F.filter(players, lambda e: e["team_id"] == h["team_id"])
+        defence = F.filter(players, lambda e: e["team_id"] != h["team_id"])
+
+        def guard(a: Column, others: Column) -> Column:
+            near = F.transform(others, lambda d: F.struct(_distance(a, d).alias("d"), d["player_id"].alias("player_id"), d["team_id"].alias("team_id")))
+            return F.struct(a["player_id"].alias("attacker_id"), (a["player_id"] == h["player_id"]).alias("on_ball"), F.array_min(near).alias("by"))
+
+        return given(defence, lambda others: F.transform(attack, lambda a: guard(a, others)))
+
+    # Frames without a holder or defenders give one empty row.  Without "outer" Spark would first compute all pairs to see whether there are any.
+    pairs = frame_entities(frames(location)).select("game_id", F.inline_outer(given(holder(F.col("entities")), guarded))).filter("by IS NOT NULL")
     return (
         pairs.groupBy("attacker_id", F.col("by.player_id").alias("defender_id"))
         .agg(F.count_distinct("game_id").alias("games"), F.count("*").alias("frames"), F.count_if("on_ball").alias("on_ball_frames"), F.avg("by.d").alias("mean_distance"))
