@@ -33,9 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat documents so that languages reach their shares; none is dropped."""
-    rows = number_rows(docs)
-    labels = rows.select("doc_id", F.col("lang").alias("domain"))
+    """Repeat documents so that languages reach their shares; none is dropped.
+    Rows are told apart by a hash of what they hold, so equal rows occur equally
+    often, and the corpus isn't written once more to number them."""
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    labels = docs.select("doc_id", F.col("lang").alias("domain"))
     copies = mixing.mix(rows, labels, mixing.LANGUAGE_SHARES, vocabulary("byte_bpe_50k.json"), key="row_key").select("row_key", F.greatest("copies", F.lit(1)).cast("int").alias("copies"))
     times = copies.select("row_key", F.explode(F.sequence(F.lit(1), "copies"))).select("row_key")
     return rows.join(times, "row_key").select(*docs.columns)
