@@ -23,6 +23,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[8]")
         .appName("hoopflow-tests")
+        .config("spark.driver.memory", "4g")  # databases that tests fill stay in memory until the end
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
