@@ -3,8 +3,8 @@
 A classifier learned from a labelled table gives every document a probability
 for each domain. Projected-gradient least squares then finds how often each
 document should occur so that the expected tokens of every domain meet their
-target. All of it is DataFrame operations; a few labelled texts alone are
-encoded, to learn how many tokens a word of each domain takes.
+target. How many tokens a word of each domain takes is counted over all
+labelled texts. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopflow.llm.corpus import documents, sample_each
-from hoopflow.llm.encoding import WordEncoder, vocabulary
+from hoopflow.llm.encoding import vocabulary
+from hoopflow.llm.merges import count_tokens
 from hoopflow.session import stage, table
 
 #: Shares of the corpus that each language should have.
@@ -58,15 +59,12 @@ def word_model(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows:
     return known, reduce(DataFrame.unionByName, best).select("word", *[f"w{k}" for k in range(len(known))]).distinct()
 
 
-def tokens_per_word(docs: DataFrame, labels: DataFrame, domains: list[str], vocabulary_path: str, max_rows: int = 200) -> list[float]:
-    """How many tokens a word of each domain takes, from at most ``max_rows``
-    labelled texts of each."""
-    encoder, sums = WordEncoder(vocabulary_path), {name: [0, 0] for name in domains}
-    for row in sample_each(docs, labels, "domain", domains, max_rows).toLocalIterator():
-        text = row.text or ""
-        sums[row.label][0] += len(encoder.encode_all([text])[0]) // 4
-        sums[row.label][1] += len(text.split(" "))
-    return [tokens / words if tokens else 1.0 for tokens, words in sums.values()]
+def tokens_per_word(docs: DataFrame, labels: DataFrame, domains: list[str], vocabulary_path: str) -> list[float]:
+    """How many tokens a word of each domain takes, counted over all labelled
+    texts."""
+    known = labels.select("doc_id", F.col("domain").alias("label")).where(F.col("label").isin(domains)).distinct()
+    totals = count_tokens(docs.select("doc_id", "text").join(known, "doc_id").select("label", "text"), domains, vocabulary_path)
+    return [tokens / words if tokens else 1.0 for tokens, words in totals]
 
 
 def memberships(docs: DataFrame, model: DataFrame, domains: list[str], tokens: list[float], sharpness: float = 4.0) -> DataFrame:
