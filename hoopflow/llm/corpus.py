@@ -54,6 +54,13 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> Iterator[str]:
         yield value.as_py() or ""
 
 
+def slices(batch: pa.RecordBatch, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of one Arrow batch in runs of about ``size`` bytes."""
+    rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def number_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with ``row_key``, a number of its own for every row, whether or
     not the row has an id or shares it. The rows are stored with it, so each

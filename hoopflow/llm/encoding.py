@@ -16,9 +16,11 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, wraps
-from itertools import chain
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END_ID = 1
@@ -26,7 +28,11 @@ END = array("I", [END_ID]).tobytes()
 # Letters that have one form only and whose lower case is one letter too.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _WORD = re.compile(f" ?[{LETTERS}]+")
-_PARTS = re.compile(rf" ?[{LETTERS}]+|[!#$%&()*+,./:;=?@^~-]+|\n")
+_MARKS = "[!#$%&()*+,./:;=?@^~-]+"
+_PARTS = re.compile(rf" ?[{LETTERS}]+|{_MARKS}|\n")
+# In a list of words between zero characters: those of letters alone, and those with marks behind the letters.
+_RUNS = re.compile(rf"(?<=\0) ?[{LETTERS}]+(?=\0)")
+_ENDED = re.compile(rf"(?<=\0)( ?[{LETTERS}]+)({_MARKS})(?=\0)")
 # White space other than spaces and line feeds; the zero character marks cuts.
 _RARE_SPACE = re.compile("[\0\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _BESIDE_SPACE = re.compile(r"\s | \s|\0")
@@ -49,7 +55,7 @@ class WordEncoder:
     the vocabulary's tokenizer does when it adds no special tokens. The cache
     starts afresh when it holds ``capacity`` words."""
 
-    def __init__(self, path: str, capacity: int = 150_000):
+    def __init__(self, path: str, capacity: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         self.capacity = capacity
         self.known: dict[str, bytes] = {}
@@ -83,31 +89,42 @@ class WordEncoder:
         """Remember the ids of ``words``. What isn't sure to split is encoded
         in one piece."""
         known, cut, whole = self.known, {}, []
-        for word in words:
+        listed = "\0".join(["", *words, ""])
+        runs, ended = _RUNS.findall(listed), _ENDED.findall(listed)
+        for word in words.difference(runs, map("".join, ended)):
             parts = _PARTS.findall(word)
             if parts and "".join(parts) == word and "\n\n" not in word:
                 cut[word] = parts
             else:
                 whole.append(word)
-        parts = set(chain.from_iterable(cut.values())).difference(known)
-        runs = [part for part in parts if part[-1].isalpha()]
-        whole += parts.difference(runs)
+        parts = set(chain.from_iterable(chain(ended, cut.values()))).difference(runs, known)
+        more = [part for part in parts if part[-1].isalpha()]
+        runs += more
+        whole += parts.difference(more)
         known.update(zip(whole, self.direct(whole)))
         known.update(zip(runs, self._merged(runs)))
+        known.update([(letters + marks, known[letters] + known[marks]) for letters, marks in ended])
         known.update([(word, b"".join([known[part] for part in parts])) for word, parts in cut.items() if len(parts) > 1])
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text."""
         odd = [at for at, text in enumerate(texts) if odd_spaces(text)]
         found = dict(zip(odd, self.direct([texts[at] for at in odd])))
-        words = [[] if at in found else words_of(text) for at, text in enumerate(texts)]
-        new = set(chain.from_iterable(words)).difference(self.known)
+        # Each word keeps the space before it.
+        marked = [text.replace(" ", "\0 ") for at, text in enumerate(texts) if at not in found]
+        cut = pc.split_pattern(pa.array(marked, pa.large_string()), "\0")
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = set(distinct).difference(self.known)
         if len(self.known) + len(new) > self.capacity:
             self.known.clear()
-            new = set(chain.from_iterable(words))
+            new = set(distinct)
         self._learn(new)
-        ids = self.known.__getitem__
-        return [found[at] if at in found else b"".join(map(ids, own)) for at, own in enumerate(words)]
+        ids = pa.array(map(self.known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(words.indices)
+        _, places, body = ids.buffers()
+        ends = np.frombuffer(places, np.int64)[cut.offsets.to_numpy()].tolist()
+        own = (body[start:end].to_pybytes() for start, end in pairwise(ends))
+        return [found[at] if at in found else next(own) for at in range(len(texts))]
 
 
 @lru_cache(maxsize=1)

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoopflow.llm.corpus import documents, texts
+from hoopflow.llm.corpus import documents, slices, texts
 from hoopflow.llm.encoding import END, encoder, frees_memory, vocabulary
 from hoopflow.session import run_folder, stage
 
@@ -109,8 +109,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str) -> Dat
                 filesystem, path = FileSystem.from_uri(uri)
                 filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
                 file = TokenFile(filesystem, path, id_bytes)
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for part in slices(batch):
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode_all(list(texts(part)))):
                     file.add(doc_id, ids + END)
         if file is not None:

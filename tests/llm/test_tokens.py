@@ -7,11 +7,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from hoopflow.llm.corpus import slices
 from hoopflow.llm.encoding import END, WordEncoder, vocabulary
 from hoopflow.llm.packing import Shard, pack_documents
 from hoopflow.llm.token_files import read_documents, token_digests, write_token_files
@@ -44,6 +46,22 @@ def made_up_texts():
     return [None, "", "same text", "same text", "a name <|endoftext|> of a special token", *(" ".join(rng.choices(words, k=n)) for n in lengths)]
 
 
+def test_texts_are_read_in_slices_of_bytes():
+    short, long = (pa.RecordBatch.from_pydict({"text": ["a" * size] * 2000}) for size in (40, 40_000))
+    assert [part.num_rows for part in slices(short)] == [2000]
+    assert sum(part.num_rows for part in slices(long)) == 2000 and max(part.num_rows for part in slices(long)) <= 200
+    assert list(slices(short.slice(0, 0))) == []
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_many_texts_are_encoded_at_once(name):
+    """The cache is refilled meanwhile, and some texts can't be cut at spaces."""
+    texts = [*(text or "" for text in made_up_texts()), "two  spaces, (here) ", "Don't stop, it's 12.5%!", "\n"] * 3
+    want = [plain_ids(name, text).tobytes() for text in texts]
+    assert [ids + END for ids in ENCODERS[name].encode_all(texts)] == want
+    assert ENCODERS[name].encode_all([]) == []
+
+
 def test_token_files_round_trip(spark, scratch):
     texts = made_up_texts()
     docs = spark.createDataFrame([(7 * i - 20, text, "x", None) for i, text in enumerate(texts)][::-1], SCHEMA)
