@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopflow.llm.corpus import documents, texts
+from hoopflow.llm.corpus import documents, slices, texts
 from hoopflow.llm.encoding import END, encoder, frees_memory, vocabulary
 from hoopflow.session import stage
 
@@ -37,8 +37,8 @@ def _encode(vocabulary_path: str, window: int, with_ids: bool):
         n_docs, in_docs = 0, np.zeros(words.tokenizer.get_vocab_size(), np.int64)
         sequence = TaskContext.get().partitionId() << 33  # even: full by one document
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part, rows = batch.slice(at, 200), []
+            for part in slices(batch):
+                rows = []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode_all(list(texts(part)))):
                     ids += END
                     distinct = np.unique(np.frombuffer(ids, "<u4"))
@@ -85,15 +85,24 @@ class Shard:
         self.posted, self.posted_weight = self.owner[order], self.weight[order]
         self.postings = np.searchsorted(self.term[order], np.arange(len(idf) + 1))
         self.unused = np.ones(len(pieces), bool)
+        self.listed = len(pieces)
+
+    def _drop_used(self) -> None:
+        """Take used pieces out of the postings."""
+        keep = self.unused[self.posted]
+        self.postings = np.concatenate([[0], np.cumsum(keep)])[self.postings]
+        self.posted, self.posted_weight = self.posted[keep], self.posted_weight[keep]
+        self.listed = np.count_nonzero(self.unused)
 
     def neighbours(self, seed: int, most: int = 64) -> list[int]:
         """Unused pieces that share ids with the seed, the best ``most`` of
         them, best first."""
+        if np.count_nonzero(self.unused) < 0.8 * self.listed:
+            self._drop_used()
         terms = self.term[self.first[seed] : self.first[seed + 1]]
-        starts, ends = self.postings[terms], self.postings[terms + 1]
-        sizes = ends - starts
-        at = np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())  # the places of all their postings
-        scores = np.bincount(self.posted[at], self.posted_weight[at], len(self.unused))
+        runs = [slice(*ends) for ends in zip(self.postings[terms].tolist(), self.postings[terms + 1].tolist())]
+        owners, weights = (np.concatenate([column[run] for run in runs]) for column in (self.posted, self.posted_weight))
+        scores = np.bincount(owners, weights, len(self.unused))
         found = np.flatnonzero((scores > 0) & self.unused)
         if len(found) > most:
             found = found[np.argpartition(-scores[found], most)[:most]]

@@ -141,6 +141,18 @@ def test_neighbours_are_ranked_by_bm25():
         assert len(shard.neighbours(seed, 5)) == 5
 
 
+def test_used_pieces_leave_the_index():
+    rng = np.random.default_rng(4)
+    pieces = [rng.integers(0, 30, 20) for _ in range(40)]
+    shard, whole = (Shard(pieces, np.ones(30), 20.0) for _ in range(2))
+    size = len(shard.posted)
+    shard.unused[5:35] = False
+    assert shard.neighbours(2) == [piece for piece in whole.neighbours(2) if shard.unused[piece]]
+    assert len(shard.posted) < size / 2
+    shard.unused[:] = False
+    assert shard.neighbours(2) == []
+
+
 def test_packing_joins_documents_that_share_rare_words(spark):
     topics = ["copper kettle boils", "violin sonata plays", "glacier moraine melts"]
     docs = spark.createDataFrame([(i, (topics[i % 3] + " ") * 5, None, None) for i in range(12)], SCHEMA)
